@@ -201,8 +201,16 @@ def catalog_documents(catalog: DataFrame, keys: list[str]) -> DataFrame:
             ),
         ).alias("sheet_entry"),
     )
+
+    def by_position(a, b):
+        return (
+            F.when(a.getField("sheet_pos") < b.getField("sheet_pos"), -1)
+            .when(a.getField("sheet_pos") > b.getField("sheet_pos"), 1)
+            .otherwise(0)
+        )
+
     docs = per_sheet.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("sheet_pos", "sheet", "sheet_entry"))).alias("sheets")
+        F.array_sort(F.collect_list(F.struct("sheet_pos", "sheet", "sheet_entry")), by_position).alias("sheets")
     )
     return docs.select(
         *keys,
