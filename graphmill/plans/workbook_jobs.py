@@ -244,3 +244,15 @@ def diff_workbook_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 def newest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest_workbooks(cells(spark, base_dir))
 
+
+
+def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode every uploaded `.xlsx` file into cells; lock files are skipped and unreadable files
+    are written to a quarantine list with their path and reason."""
+    from graphmill.session import read_table
+    from graphmill.sources.workbooks import read_workbooks as decode_files
+
+    decoded, quarantine = decode_files(read_table(spark, base_dir, "workbook_files"))
+    decoded = decoded.persist()
+    quarantine.write.json(output_dir(spark, "quarantined-workbooks"))
+    return decoded.select("source", "sheet", "sheet_pos", "row_no", "col_pos", "header", "value", "cell_type")
