@@ -256,3 +256,33 @@ def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = decoded.persist()
     quarantine.write.json(output_dir(spark, "quarantined-workbooks"))
     return decoded.select("source", "sheet", "sheet_pos", "row_no", "col_pos", "header", "value", "cell_type")
+
+
+def suggest_property_for_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every column that only got a placeholder property, the property other contributors most
+    often declare for a column of the same name (compared ignoring case).
+
+    Returns source, sheet, col, placeholder, suggested_property, support (declaring columns) and
+    share (support over all declared columns of that name). Columns whose name no contributor
+    declares get no row. Votes are counted per (name, property): a small aggregate of the catalogs.
+    """
+    from graphmill.terms import MISSING_NS
+
+    catalog = enriched_catalogs(spark, base_dir).filter(F.col("col").isNotNull()).cache()
+    declared = catalog.filter(~F.col("property").startswith(MISSING_NS)).select(
+        F.lower("col").alias("key"), "property"
+    )
+    votes = declared.groupBy("key", "property").agg(F.count(F.lit(1)).alias("support"))
+    totals = declared.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+    best = (
+        votes.groupBy("key")
+        .agg(F.max(F.struct("support", F.col("property").alias("neg"))).alias("w"))
+        .select("key", F.col("w.support").alias("support"), F.col("w.neg").alias("suggested_property"))
+    )
+    gaps = catalog.filter(F.col("property").startswith(MISSING_NS)).select(
+        "source", "sheet", "col", F.col("property").alias("placeholder"), F.lower("col").alias("key")
+    )
+    return gaps.join(best, "key").join(totals, "key").select(
+        "source", "sheet", "col", "placeholder", "suggested_property", "support",
+        (F.col("support") / F.col("total")).alias("share"),
+    )
