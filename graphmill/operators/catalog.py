@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmill.functions.names import clean_name
-from graphmill.operators.records import kept_sheets, newest_workbooks
+from graphmill.operators.records import column_layout, kept_sheets, newest_workbooks
 from graphmill.operators.shapes import CATALOG_COLUMNS, resolve_foreign_keys
 from graphmill.operators.vocabulary import extract_custom_vocabulary
-from graphmill.terms import CODE, MISSING_NS
+from graphmill.terms import CODE, MISSING_NS, PREFIX_SHEET, VOCAB_SHEET
 
 # Order tiers: shape declarations come first, then vocabulary rows, then the workbook's own sheets
 # and headers. Positions inside a tier stay below this stride.
@@ -30,21 +30,18 @@ def _first_non_null(value: str, order: str = "row_no") -> F.Column:
     return F.min(F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value)))).getField(value)
 
 
-def workbook_layout(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sheets and headers of each source's newest workbook, by cleaned name.
+def workbook_layout(newest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sheets and headers of newest-workbook cells, by cleaned name.
 
     Returns (sheets: source, sheet, sheet_pos) and (headers: source, sheet, col, col_pos); ignored
     sheets and headers are left out, and so is the key column.
     """
-    newest = newest_workbooks(cells)
     kept = kept_sheets(newest)
     sheets = kept.select("source", F.col("sheet_name").alias("sheet"), "sheet_pos")
     heads = (
-        newest.filter(F.col("header").isNotNull() & ~F.col("header").startswith("_"))
-        .join(kept, ["source", "file_modified", "sheet_pos"], "left_semi")
-        .select("source", clean_name("sheet").alias("sheet"), "col_pos", clean_name("header").alias("col"))
-        .filter(F.col("col") != CODE)
-        .groupBy("source", "sheet", "col")
+        column_layout(newest)
+        .filter(F.col("field") != CODE)
+        .groupBy("source", "sheet", F.col("field").alias("col"))
         .agg(F.min("col_pos").alias("col_pos"))
     )
     return sheets, heads
@@ -56,9 +53,13 @@ def enrich_catalogs(cells: DataFrame, shape_catalog: DataFrame) -> DataFrame:
     A column-less sheet has one row with col NULL. `sheet_pos` and `col_pos` order sheets and
     columns: shapes first, then vocabulary rows, then the workbook.
     """
-    vocab = extract_custom_vocabulary(cells)
-    wb_sheets, wb_cols = workbook_layout(cells)
-    sources = newest_workbooks(cells).select("source").distinct()
+    # Everything below derives from a few small tables (bounded by sources times sheet width, not
+    # by rows), each computed once from the newest workbooks and kept for the joins that follow.
+    newest = newest_workbooks(cells)
+    control = newest.filter(F.col("sheet").isin(PREFIX_SHEET, VOCAB_SHEET)).persist()
+    vocab = extract_custom_vocabulary(control, newest_only=False).persist()
+    wb_sheets, wb_cols = (t.persist() for t in workbook_layout(newest))
+    sources = wb_sheets.select("source").unionByName(control.select("source")).distinct()
 
     shape_sheets = shape_catalog.select("sheet", "class_iri", "sheet_pos").distinct()
     shape_cols = shape_catalog.filter(F.col("col").isNotNull()).select(

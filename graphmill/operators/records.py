@@ -28,16 +28,35 @@ def kept_sheets(cells: DataFrame) -> DataFrame:
     """(source, file_modified, sheet_pos, sheet_name) of the sheets that count.
 
     Sheets whose raw name starts with `_` are dropped; of two sheets whose cleaned names are
-    equal, the one with the greater sheet_pos counts.
+    equal, the one with the greater sheet_pos counts. Names are cleaned once per sheet.
     """
     sheets = (
         cells.filter(~F.col("sheet").startswith("_"))
-        .groupBy("source", "file_modified", "sheet_pos")
-        .agg(F.first("sheet").alias("sheet"))
+        .select("source", "file_modified", "sheet_pos", "sheet")
+        .distinct()
         .withColumn("sheet_name", clean_name("sheet"))
     )
-    winners = sheets.groupBy("source", "file_modified", "sheet_name").agg(F.max("sheet_pos").alias("sheet_pos"))
-    return winners
+    return sheets.groupBy("source", "file_modified", "sheet_name").agg(F.max("sheet_pos").alias("sheet_pos"))
+
+
+def column_layout(cells: DataFrame) -> DataFrame:
+    """One row per kept column of every kept sheet: source, file_modified, sheet_pos, col_pos,
+    sheet (cleaned), field (cleaned header) and the raw header.
+
+    Columns whose raw header is NULL or starts with `_` are left out. The distinct columns are a
+    small table (sheets times their width), so the name cleaning runs once per column instead of
+    once per cell, and the table joins back to the cells cheaply.
+    """
+    cols = (
+        cells.filter(F.col("header").isNotNull() & ~F.col("header").startswith("_") & ~F.col("sheet").startswith("_"))
+        .select("source", "file_modified", "sheet_pos", "col_pos", "header")
+        .distinct()
+    )
+    kept = kept_sheets(cells)
+    return cols.join(kept, ["source", "file_modified", "sheet_pos"]).select(
+        "source", "file_modified", "sheet_pos", "col_pos", F.col("sheet_name").alias("sheet"),
+        clean_name("header").alias("field"), "header",
+    )
 
 
 def field_cells(cells: DataFrame, delimiter: str = "|") -> DataFrame:
@@ -53,16 +72,10 @@ def field_cells(cells: DataFrame, delimiter: str = "|") -> DataFrame:
         & F.col("value").isNotNull()
         & (F.col("value") != "")
         & ~F.col("sheet").startswith("_")
-    )
-    data = data.join(kept_sheets(cells), ["source", "file_modified", "sheet_pos"], "left_semi")
-    return data.select(
-        "source",
-        "file_modified",
-        clean_name("sheet").alias("sheet"),
-        "row_no",
-        "col_pos",
-        clean_name("header").alias("field"),
-        split_values("value", delimiter).alias("vals"),
+    ).select("source", "file_modified", "sheet_pos", "col_pos", "header", "row_no", "value")
+    named = data.join(column_layout(cells), ["source", "file_modified", "sheet_pos", "col_pos", "header"])
+    return named.select(
+        "source", "file_modified", "sheet", "row_no", "col_pos", "field", split_values("value", delimiter).alias("vals"),
     )
 
 
