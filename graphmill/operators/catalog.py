@@ -5,7 +5,8 @@ catalog and nothing loops on the driver. Catalog tables are small compared to th
 size is the number of sources times the number of distinct sheets and columns.
 
 Precedence for a source: shape declarations, then sheet-scoped `_customVoc` rows in row order,
-then sheet-independent rows for still undeclared headers, then the placeholder namespace.
+then sheet-independent rows for still undeclared headers, then the placeholder namespace for the
+workbook's sheets and headers that nothing declared. A declared field left empty stays NULL.
 """
 
 from __future__ import annotations
@@ -109,20 +110,20 @@ def enrich_catalogs(cells: DataFrame, shape_catalog: DataFrame) -> DataFrame:
         .agg(F.max_by("d", "row_no").alias("d"))
     )
     undeclared = wb_cols.join(cols_a, ["source", "sheet", "col"], "left_anti")
+    placeholder = F.concat(F.lit(MISSING_NS), F.col("col"))
     cols_b = undeclared.join(defaults, ["source", "col"], "left").select(
         "source", "sheet", "col",
-        *[F.col("d").getField(c).alias(c) for c in FIELD_COLUMNS],
+        F.when(F.col("d").isNull(), placeholder).otherwise(F.col("d").getField("property")).alias("property"),
+        *[F.col("d").getField(c).alias(c) for c in FIELD_COLUMNS if c != "property"],
         F.lit(None).cast("int").alias("min_count"),
         F.lit(None).cast("int").alias("max_count"),
         (F.lit(2 * TIER) + F.col("col_pos")).alias("col_pos"),
     )
-    columns = cols_a.unionByName(cols_b).withColumn(
-        "property", F.coalesce(F.col("property"), F.concat(F.lit(MISSING_NS), F.col("col")))
-    )
+    columns = cols_a.unionByName(cols_b)
 
     sheets = sheets_a.join(wb_sheets.withColumnRenamed("sheet_pos", "wb_pos"), ["source", "sheet"], "full_outer").select(
         "source", "sheet",
-        F.coalesce(F.col("class_iri"), F.concat(F.lit(MISSING_NS), F.col("sheet"))).alias("class_iri"),
+        F.when(F.col("sheet_pos").isNull(), F.concat(F.lit(MISSING_NS), F.col("sheet"))).otherwise(F.col("class_iri")).alias("class_iri"),
         F.coalesce(F.col("sheet_pos"), F.lit(2 * TIER) + F.col("wb_pos")).alias("sheet_pos"),
     )
     catalog = sheets.join(columns, ["source", "sheet"], "left").withColumn("fk_sheet", F.lit(None).cast("string"))
