@@ -18,6 +18,7 @@ from graphmill.functions.names import clean_name
 from graphmill.operators.records import column_layout, kept_sheets, newest_workbooks
 from graphmill.operators.shapes import CATALOG_COLUMNS, resolve_foreign_keys
 from graphmill.operators.vocabulary import extract_custom_vocabulary
+from graphmill.session import cut_lineage
 from graphmill.terms import CODE, MISSING_NS, PREFIX_SHEET, VOCAB_SHEET
 
 # Order tiers: shape declarations come first, then vocabulary rows, then the workbook's own sheets
@@ -55,11 +56,12 @@ def enrich_catalogs(cells: DataFrame, shape_catalog: DataFrame) -> DataFrame:
     columns: shapes first, then vocabulary rows, then the workbook.
     """
     # Everything below derives from a few small tables (bounded by sources times sheet width, not
-    # by rows), each computed once from the newest workbooks and kept for the joins that follow.
+    # by rows), each computed once from the newest workbooks and checkpointed for the joins that
+    # follow, so no branch recomputes the scan of the cells.
     newest = newest_workbooks(cells)
-    control = newest.filter(F.col("sheet").isin(PREFIX_SHEET, VOCAB_SHEET)).persist()
-    vocab = extract_custom_vocabulary(control, newest_only=False).persist()
-    wb_sheets, wb_cols = (t.persist() for t in workbook_layout(newest))
+    control = cut_lineage(newest.filter(F.col("sheet").isin(PREFIX_SHEET, VOCAB_SHEET)))
+    vocab = cut_lineage(extract_custom_vocabulary(control, newest_only=False))
+    wb_sheets, wb_cols = (cut_lineage(t) for t in workbook_layout(newest))
     sources = wb_sheets.select("source").unionByName(control.select("source")).distinct()
 
     shape_sheets = shape_catalog.select("sheet", "class_iri", "sheet_pos").distinct()

@@ -52,9 +52,19 @@ def shape_statements(spark: SparkSession, base_dir: str, strict: bool = True) ->
     return statements
 
 
+_SHAPE_CATALOGS: dict[tuple[str, str], DataFrame] = {}
+
+
 def shape_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The catalog derived from the shape documents (cached: it is small and reused)."""
-    return shapes_to_catalog(shape_statements(spark, base_dir)).cache()
+    """The catalog derived from the shape documents.
+
+    It is small (bounded by the shape documents) and nearly every job reads it several times, so
+    it is derived once per session and folder and kept cached.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _SHAPE_CATALOGS:
+        _SHAPE_CATALOGS[key] = shapes_to_catalog(shape_statements(spark, base_dir)).cache()
+    return _SHAPE_CATALOGS[key]
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:

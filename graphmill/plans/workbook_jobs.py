@@ -19,7 +19,7 @@ from graphmill.operators.views import entity_view
 from graphmill.operators.vocabulary import extract_custom_vocabulary as custom_vocabulary
 from graphmill.operators.vocabulary import extract_prefixes as prefixes
 from graphmill.plans.inputs import cells, records, shape_catalog
-from graphmill.session import output_dir
+from graphmill.session import cut_lineage, output_dir, written
 from graphmill.sources.graph_files import write_turtle
 from graphmill.terms import TRIPLE_COLUMNS
 
@@ -166,25 +166,27 @@ def enriched_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each contributor's catalog extended with its own vocabulary; one schema document per source."""
-    catalog = enriched_catalogs(spark, base_dir).cache()
-    catalog_documents(catalog, ["source"]).write.partitionBy("source").text(output_dir(spark, "enriched-schemas"))
+    out = output_dir(spark, "enriched-schemas")
+    catalog = written(enriched_catalogs(spark, base_dir), os.path.join(out, "catalog"))
+    catalog_documents(catalog, ["source"]).write.partitionBy("source").text(os.path.join(out, "documents"))
     return catalog.select("source", *CATALOG_COLUMNS)
 
 
 def merge_source_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
     """All contributors' enriched catalogs deep-merged into one, written as one schema document."""
-    merged = merge_catalogs(enriched_catalogs(spark, base_dir)).cache()
+    out = output_dir(spark, "merged-schema")
+    merged = written(merge_catalogs(enriched_catalogs(spark, base_dir)), os.path.join(out, "catalog"))
     catalog_documents(merged.withColumn("doc", F.lit("merged")), ["doc"]).select("body").write.text(
-        output_dir(spark, "merged-schema")
+        os.path.join(out, "document")
     )
     return merged.select(*CATALOG_COLUMNS, "first_source")
 
 
 def workbooks_to_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each contributor's newest workbook mapped with its own enriched catalog, written as Turtle."""
-    catalog = enriched_catalogs(spark, base_dir).cache()
-    graph = map_sources(records(spark, base_dir), catalog).cache()
     out = output_dir(spark, "graphs")
+    catalog = written(enriched_catalogs(spark, base_dir), os.path.join(out, "catalog"))
+    graph = written(map_sources(records(spark, base_dir), catalog), os.path.join(out, "graph"))
     write_turtle(graph, os.path.join(out, "turtle"))
     catalog_documents(catalog, ["source"]).write.partitionBy("source").text(os.path.join(out, "schemas"))
     return graph.select(*GRAPH_COLUMNS)
@@ -192,8 +194,9 @@ def workbooks_to_graph(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def strict_workbooks_to_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each newest workbook mapped with the shape catalog alone, written as Turtle."""
-    graph = strict_graph(records(spark, base_dir), shape_catalog(spark, base_dir)).cache()
-    write_turtle(graph, os.path.join(output_dir(spark, "strict-graphs"), "turtle"))
+    out = output_dir(spark, "strict-graphs")
+    graph = written(strict_graph(records(spark, base_dir), shape_catalog(spark, base_dir)), os.path.join(out, "graph"))
+    write_turtle(graph, os.path.join(out, "turtle"))
     return graph.select(*GRAPH_COLUMNS)
 
 
@@ -252,9 +255,10 @@ def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     from graphmill.session import read_table
     from graphmill.sources.workbooks import read_workbooks as decode_files
 
+    out = output_dir(spark, "workbooks")
     decoded, quarantine = decode_files(read_table(spark, base_dir, "workbook_files"))
-    decoded = decoded.persist()
-    quarantine.write.json(output_dir(spark, "quarantined-workbooks"))
+    decoded = written(decoded, os.path.join(out, "cells"))
+    quarantine.write.json(os.path.join(out, "quarantine"))
     return decoded.select("source", "sheet", "sheet_pos", "row_no", "col_pos", "header", "value", "cell_type")
 
 
@@ -268,7 +272,7 @@ def suggest_property_for_header(spark: SparkSession, base_dir: str) -> DataFrame
     """
     from graphmill.terms import MISSING_NS
 
-    catalog = enriched_catalogs(spark, base_dir).filter(F.col("col").isNotNull()).cache()
+    catalog = cut_lineage(enriched_catalogs(spark, base_dir).filter(F.col("col").isNotNull()))
     declared = catalog.filter(~F.col("property").startswith(MISSING_NS)).select(
         F.lower("col").alias("key"), "property"
     )

@@ -50,6 +50,16 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, job, uuid.uuid4().hex[:12])
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a result as Parquet under `path` and return the written table.
+
+    Later steps (and the caller) read the files instead of recomputing the plan or holding a
+    cached copy, and a lost executor never forces the whole lineage to rerun.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in reliable storage so later stages do not recompute it."""
     ensure_checkpointing(df.sparkSession)
