@@ -156,3 +156,40 @@ def _rank_window():
 
     # Ranks the `n` rows of a top-k result: a bounded, tiny input.
     return Window.orderBy(F.col("links").desc(), F.col("target").asc())
+
+
+def conflicting_values(graph_triples: DataFrame, single_valued: DataFrame) -> DataFrame:
+    """Subjects whose single-valued property gets different values from different contributors.
+
+    `single_valued` lists properties (column `p`) that the catalog allows once per subject; it is
+    bounded by the catalog and broadcast. Over each source's newest graph, one row per (s, p)
+    with more than one distinct object term coming from at least two sources: values counts the
+    distinct terms and sources the contributors stating any of them. Counting happens on
+    distinct (s, p, term) and (s, p, source) pairs, so a subject with many statements never
+    gathers them in one place.
+    """
+    stated = (
+        latest_releases(graph_triples)
+        .join(F.broadcast(single_valued.select("p").distinct()), "p", "left_semi")
+        .select("source", *TRIPLE_COLUMNS)
+    )
+    values = stated.select(*TRIPLE_COLUMNS).distinct().groupBy("s", "p").agg(F.count(F.lit(1)).alias("values"))
+    sources = stated.select("s", "p", "source").distinct().groupBy("s", "p").agg(F.count(F.lit(1)).alias("sources"))
+    return values.join(sources, ["s", "p"]).filter((F.col("values") > 1) & (F.col("sources") > 1))
+
+
+def class_property_coverage(triples: DataFrame) -> DataFrame:
+    """Per (class, property): how many members of the class use the property, and what share.
+
+    Members come from distinct (s, class) type pairs, usage from distinct (s, p) pairs; the two
+    join on the subject, where each side holds a handful of rows per subject.
+    """
+    types = triples.filter((F.col("p") == RDF_TYPE) & (F.col("o_kind") == "iri")).select(
+        "s", F.col("o").alias("class_iri")
+    ).distinct()
+    members = types.groupBy("class_iri").agg(F.count(F.lit(1)).alias("members"))
+    used = triples.filter(F.col("p") != RDF_TYPE).select("s", "p").distinct()
+    using = types.join(used, "s").groupBy("class_iri", "p").agg(F.count(F.lit(1)).alias("subjects"))
+    return using.join(members, "class_iri").select(
+        "class_iri", "p", "subjects", "members", (F.col("subjects") / F.col("members")).alias("coverage")
+    )

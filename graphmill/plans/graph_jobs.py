@@ -130,3 +130,15 @@ def approx_subjects_per_class(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_values_per_property(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per property: triples, estimated distinct objects and the share of literals."""
     return profile_properties(graph_dataset(spark, base_dir))
+
+
+def conflicting_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subjects for which contributors state different values of a property the template allows once."""
+    catalog = shape_catalog(spark, base_dir)
+    single = catalog.filter(F.col("max_count") == 1).select(F.col("property").alias("p"))
+    return g.conflicting_values(graph_triples(spark, base_dir), single)
+
+
+def class_property_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class and property of the dataset: members using the property and their share."""
+    return g.class_property_coverage(graph_dataset(spark, base_dir))

@@ -137,3 +137,35 @@ CONCEPT_VIEW = _DATASET + (
     f"FROM (SELECT DISTINCT s FROM ds WHERE p = '{RDF_TYPE}' AND o = '{_SKOS}Concept' AND o_kind = 'iri') m\n"
     + "\n".join(f"LEFT JOIN ds c{k} ON c{k}.s = m.s AND c{k}.p = '{prop}'" for k, (_, prop) in enumerate(_CONCEPT_COLUMNS))
 )
+
+# Properties the template allows once per subject (max_count 1), as declared by the shape documents.
+SINGLE_VALUED_PROPERTIES = [
+    ERF + "titel",
+    ERF + "datering",
+    ERF + "rechten",
+    ERF + "duur",
+    ERF + "geboortejaar",
+    ERF + "begin",
+]
+
+CONFLICTING_VALUES = f"""
+WITH latest AS (
+  SELECT g.* FROM graph_triples g
+  JOIN (SELECT source, max(release) AS r FROM graph_triples GROUP BY source) m
+    ON g.source = m.source AND g.release = m.r
+  WHERE g.p IN ({', '.join(f"'{p}'" for p in SINGLE_VALUED_PROPERTIES)})
+)
+SELECT s, p, count(DISTINCT row(o, o_kind, datatype, lang)) AS "values", count(DISTINCT source) AS sources
+FROM latest GROUP BY s, p
+HAVING count(DISTINCT row(o, o_kind, datatype, lang)) > 1 AND count(DISTINCT source) > 1
+"""
+
+CLASS_PROPERTY_COVERAGE = _DATASET + f"""
+, types AS (SELECT DISTINCT s, o AS class_iri FROM ds WHERE p = '{RDF_TYPE}' AND o_kind = 'iri'),
+  members AS (SELECT class_iri, count(*) AS members FROM types GROUP BY class_iri),
+  used AS (SELECT DISTINCT s, p FROM ds WHERE p <> '{RDF_TYPE}')
+SELECT t.class_iri, u.p, count(*) AS subjects, any_value(m.members) AS members,
+       count(*) / any_value(m.members) AS coverage
+FROM types t JOIN used u ON u.s = t.s JOIN members m ON m.class_iri = t.class_iri
+GROUP BY t.class_iri, u.p
+"""

@@ -96,3 +96,25 @@ def test_profiles_are_close(spark):
     assert abs(est["C1"] - 5000) <= 250
     prof = {r["p"]: r for r in approx_distinct_values_per_property(typed).collect()}
     assert prof[RDF_TYPE]["values"] == 2 and prof[RDF_TYPE]["triples"] == 5014
+
+
+def test_conflicting_values(spark):
+    from graphmill.operators.graph import conflicting_values
+
+    # Made-up statements: two sources disagree on a title, agree on a date, one source has two titles.
+    rows = [
+        ("a", 1, 0, "s1", "t", "Vaas", "literal", "x:str", None),
+        ("b", 2, 0, "s1", "t", "Kom", "literal", "x:str", None),
+        ("b", 1, 0, "s1", "t", "Oud", "literal", "x:str", None),
+        ("a", 1, 1, "s1", "d", "1650", "literal", "x:int", None),
+        ("b", 2, 1, "s1", "d", "1650", "literal", "x:int", None),
+        ("a", 1, 2, "s2", "t", "Een", "literal", "x:str", None),
+        ("a", 1, 3, "s2", "t", "Twee", "literal", "x:str", None),
+        ("c", 1, 0, "s1", "n", "Other", "literal", "x:str", None),
+    ]
+    gt = spark.createDataFrame(
+        rows, "source string, release int, seq bigint, s string, p string, o string, o_kind string, datatype string, lang string"
+    )
+    single = spark.createDataFrame([("t",), ("d",)], "p string")
+    got = {tuple(r) for r in conflicting_values(gt, single).collect()}
+    assert got == {("s1", "t", 2, 2)}
