@@ -18,7 +18,7 @@ from graphmill.functions.names import clean_name
 from graphmill.operators.records import column_layout, kept_sheets, newest_workbooks
 from graphmill.operators.shapes import CATALOG_COLUMNS, resolve_foreign_keys
 from graphmill.operators.vocabulary import extract_custom_vocabulary
-from graphmill.session import cut_lineage
+from graphmill.session import broadcast_if_small, cut_lineage
 from graphmill.terms import CODE, MISSING_NS, PREFIX_SHEET, VOCAB_SHEET
 
 # Order tiers: shape declarations come first, then vocabulary rows, then the workbook's own sheets
@@ -70,8 +70,8 @@ def enrich_catalogs(cells: DataFrame, shape_catalog: DataFrame) -> DataFrame:
     )
     # The shape catalog is bounded by the shape documents (a fixed, small set), so pairing it
     # with every source is a linear fan-out of a broadcast table, not a pairing of data rows.
-    base_sheets = sources.crossJoin(F.broadcast(shape_sheets))
-    base_cols = sources.crossJoin(F.broadcast(shape_cols))
+    base_sheets = sources.crossJoin(broadcast_if_small(shape_sheets))
+    base_cols = sources.crossJoin(broadcast_if_small(shape_cols))
 
     scoped = vocab.filter(F.col("sheet_label").isNotNull()).select(
         "source", "row_no", clean_name("sheet_label").alias("sheet"), clean_name("column_label").alias("col"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphmill.session import broadcast_if_small
 from graphmill.terms import MISSING_NS, RDF_TYPE, TRIPLE_COLUMNS
 
 
@@ -170,7 +171,7 @@ def conflicting_values(graph_triples: DataFrame, single_valued: DataFrame) -> Da
     """
     stated = (
         latest_releases(graph_triples)
-        .join(F.broadcast(single_valued.select("p").distinct()), "p", "left_semi")
+        .join(broadcast_if_small(single_valued.select("p").distinct()), "p", "left_semi")
         .select("source", *TRIPLE_COLUMNS)
     )
     values = stated.select(*TRIPLE_COLUMNS).distinct().groupBy("s", "p").agg(F.count(F.lit(1)).alias("values"))

@@ -19,7 +19,7 @@ from graphmill.operators.views import entity_view
 from graphmill.operators.vocabulary import extract_custom_vocabulary as custom_vocabulary
 from graphmill.operators.vocabulary import extract_prefixes as prefixes
 from graphmill.plans.inputs import cells, records, shape_catalog
-from graphmill.session import cut_lineage, output_dir, written
+from graphmill.session import broadcast_if_small, cut_lineage, output_dir, written
 from graphmill.sources.graph_files import write_turtle
 from graphmill.terms import TRIPLE_COLUMNS
 
@@ -108,7 +108,7 @@ def records_per_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(F.size(ck.record_codes(recs)) > 0, 1).otherwise(0)).cast("long").alias("with_code"),
         F.sum(F.size("fields")).cast("long").alias("fields"),
     )
-    return summary.join(F.broadcast(declared), "sheet", "left").select(
+    return summary.join(broadcast_if_small(declared), "sheet", "left").select(
         "source", "sheet", "records", "with_code", "fields", F.coalesce("declared", F.lit(False)).alias("declared")
     )
 
