@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphmill.operators.skew import hot_values, salted_join
 from graphmill.session import cut_lineage
 from graphmill.terms import SKOS_BROADER
 
@@ -16,18 +17,18 @@ def ancestors(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     previous round by one edge and keeps those not known yet, so every pair gets its shortest
     depth and cycles end once no new pair appears. Each round's result is checkpointed to cut
     the lineage, so a lost executor recomputes one round, not the whole history. The driver only
-    counts the new pairs of each round.
+    counts the new pairs of each round. A concept with very many descendants (a root) is a hot key
+    of the frontier; its rows are split over several tasks.
     """
-    step = edges.select(F.col("child").alias("via"), F.col("parent").alias("next")).distinct()
+    step = edges.select(F.col("child").alias("ancestor"), F.col("parent").alias("next")).distinct()
     known = cut_lineage(edges.select(F.col("child").alias("concept"), F.col("parent").alias("ancestor")).distinct().withColumn("depth", F.lit(1)))
     frontier = known
     depth = 1
     while max_rounds is None or depth < max_rounds:
-        candidates = (
-            frontier.join(step, frontier.ancestor == step.via)
-            .select("concept", F.col("next").alias("ancestor"))
-            .distinct()
+        reached = salted_join(
+            frontier.select("concept", "ancestor"), step, ["ancestor"], "inner", "ancestor", hot_values(frontier, "ancestor")
         )
+        candidates = reached.select("concept", F.col("next").alias("ancestor")).distinct()
         new = cut_lineage(
             candidates.join(known, ["concept", "ancestor"], "left_anti").withColumn("depth", F.lit(depth + 1))
         )
