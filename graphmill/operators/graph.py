@@ -194,3 +194,48 @@ def class_property_coverage(triples: DataFrame) -> DataFrame:
     return using.join(members, "class_iri").select(
         "class_iri", "p", "subjects", "members", (F.col("subjects") / F.col("members")).alias("coverage")
     )
+
+
+def language_coverage(triples: DataFrame) -> DataFrame:
+    """Per (class, property, language): members with a literal of the property in that language.
+
+    Language tags compare case-insensitively (`NL` and `nl` are one tag), so they are lowercased.
+    Members come from distinct (s, class) type pairs and tagged values from distinct
+    (s, p, language) triples; both join on the subject, a handful of rows per subject, and the
+    counts combine map-side before the shuffle on (class, property, language).
+    """
+    types = triples.filter((F.col("p") == RDF_TYPE) & (F.col("o_kind") == "iri")).select(
+        "s", F.col("o").alias("class_iri")
+    ).distinct()
+    members = types.groupBy("class_iri").agg(F.count(F.lit(1)).alias("members"))
+    tagged = (
+        triples.filter(F.col("lang").isNotNull() & (F.col("lang") != ""))
+        .select("s", "p", F.lower("lang").alias("lang"))
+        .distinct()
+    )
+    having = types.join(tagged, "s").groupBy("class_iri", "p", "lang").agg(F.count(F.lit(1)).alias("subjects"))
+    return having.join(members, "class_iri").select(
+        "class_iri", "p", "lang", "subjects", "members", (F.col("subjects") / F.col("members")).alias("coverage")
+    )
+
+
+def isolated_subjects(triples: DataFrame) -> DataFrame:
+    """Subjects that no statement links to another node, in either direction, with their classes.
+
+    A link is a statement other than a type statement whose object is a node (IRI or blank
+    node); a link from a node to itself connects it to nothing else and does not count. Such
+    subjects are described but unreachable by any graph join. Both sides of the two anti joins
+    hold one row per node, so no key repeats on the side that is hashed. One row per
+    (subject, class); `class_iri` is null for an untyped subject, and `statements` counts the
+    subject's statements.
+    """
+    links = triples.filter(
+        (F.col("p") != RDF_TYPE) & F.col("o_kind").isin("iri", "bnode") & (F.col("o") != F.col("s"))
+    )
+    linked = links.select("s").unionByName(links.select(F.col("o").alias("s"))).distinct()
+    statements = triples.groupBy("s").agg(F.count(F.lit(1)).alias("statements"))
+    alone = statements.join(linked, "s", "left_anti")
+    types = triples.filter((F.col("p") == RDF_TYPE) & (F.col("o_kind") == "iri")).select(
+        "s", F.col("o").alias("class_iri")
+    )
+    return alone.join(types, "s", "left").select("s", "class_iri", "statements")

@@ -142,3 +142,13 @@ def conflicting_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def class_property_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per class and property of the dataset: members using the property and their share."""
     return g.class_property_coverage(graph_dataset(spark, base_dir))
+
+
+def language_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class, property and language tag of the dataset: members with a value in that language."""
+    return g.language_coverage(graph_dataset(spark, base_dir))
+
+
+def isolated_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subjects of the dataset that link to no other node and that no other node links to."""
+    return g.isolated_subjects(graph_dataset(spark, base_dir))

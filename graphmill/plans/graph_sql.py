@@ -169,3 +169,23 @@ SELECT t.class_iri, u.p, count(*) AS subjects, any_value(m.members) AS members,
 FROM types t JOIN used u ON u.s = t.s JOIN members m ON m.class_iri = t.class_iri
 GROUP BY t.class_iri, u.p
 """
+
+LANGUAGE_COVERAGE = _DATASET + f"""
+, types AS (SELECT DISTINCT s, o AS class_iri FROM ds WHERE p = '{RDF_TYPE}' AND o_kind = 'iri'),
+  members AS (SELECT class_iri, count(*) AS members FROM types GROUP BY class_iri),
+  tagged AS (SELECT DISTINCT s, p, lower(lang) AS lang FROM ds WHERE lang IS NOT NULL AND lang <> '')
+SELECT t.class_iri, x.p, x.lang, count(*) AS subjects, any_value(m.members) AS members,
+       count(*) / any_value(m.members) AS coverage
+FROM types t JOIN tagged x ON x.s = t.s JOIN members m ON m.class_iri = t.class_iri
+GROUP BY t.class_iri, x.p, x.lang
+"""
+
+ISOLATED_SUBJECTS = _DATASET + f"""
+, links AS (SELECT s, o FROM ds WHERE p <> '{RDF_TYPE}' AND o_kind IN ('iri', 'bnode') AND o <> s),
+  linked AS (SELECT s FROM links UNION SELECT o FROM links),
+  counts AS (SELECT s, count(*) AS statements FROM ds GROUP BY s)
+SELECT c.s, t.o AS class_iri, c.statements
+FROM counts c
+LEFT JOIN ds t ON t.s = c.s AND t.p = '{RDF_TYPE}' AND t.o_kind = 'iri'
+WHERE c.s NOT IN (SELECT s FROM linked)
+"""

@@ -28,6 +28,8 @@ CASES = [
     (graph_jobs.concept_view, graph_sql.CONCEPT_VIEW),
     (graph_jobs.conflicting_values, graph_sql.CONFLICTING_VALUES),
     (graph_jobs.class_property_coverage, graph_sql.CLASS_PROPERTY_COVERAGE),
+    (graph_jobs.language_coverage, graph_sql.LANGUAGE_COVERAGE),
+    (graph_jobs.isolated_subjects, graph_sql.ISOLATED_SUBJECTS),
     (workbook_jobs.header_name_map, workbook_sql.HEADER_NAME_MAP),
     (workbook_jobs.latest_workbook_versions, workbook_sql.LATEST_WORKBOOK_VERSIONS),
     (workbook_jobs.extract_prefixes, workbook_sql.EXTRACT_PREFIXES),

@@ -118,3 +118,74 @@ def test_conflicting_values(spark):
     single = spark.createDataFrame([("t",), ("d",)], "p string")
     got = {tuple(r) for r in conflicting_values(gt, single).collect()}
     assert got == {("s1", "t", 2, 2)}
+
+
+def brute_language_coverage(triples):
+    classes = defaultdict(set)
+    tagged = set()
+    for s, p, o, k, dt, lang in triples:
+        if p == RDF_TYPE and k == "iri":
+            classes[o].add(s)
+        if lang:
+            tagged.add((s, p, lang.lower()))
+    out = set()
+    for cls, members in classes.items():
+        counts = defaultdict(int)
+        for s, p, lang in tagged:
+            if s in members:
+                counts[(p, lang)] += 1
+        for (p, lang), n in counts.items():
+            out.add((cls, p, lang, n, len(members), round(n / len(members), 9)))
+    return out
+
+
+def brute_isolated(triples):
+    linked = set()
+    statements = defaultdict(int)
+    classes = defaultdict(set)
+    for s, p, o, k, dt, lang in triples:
+        statements[s] += 1
+        if p == RDF_TYPE and k == "iri":
+            classes[s].add(o)
+        elif p != RDF_TYPE and k in ("iri", "bnode") and o != s:
+            linked.update((s, o))
+    out = set()
+    for s, n in statements.items():
+        if s not in linked:
+            for cls in classes[s] or {None}:
+                out.add((s, cls, n))
+    return out
+
+
+def test_language_coverage_and_isolated_subjects_match_brute_force(small):
+    from graphmill.operators.graph import isolated_subjects, language_coverage
+
+    triples, _ = small
+    rows = [tuple(r) for r in triples.collect()]
+    got = {
+        (r["class_iri"], r["p"], r["lang"], r["subjects"], r["members"], round(r["coverage"], 9))
+        for r in language_coverage(triples).collect()
+    }
+    assert got == brute_language_coverage(rows)
+    assert {tuple(r) for r in isolated_subjects(triples).collect()} == brute_isolated(rows)
+
+
+def test_isolated_subjects_odd_cases(spark):
+    from graphmill.operators.graph import isolated_subjects, language_coverage
+
+    # Made-up statements: a self loop, a blank-node link, two classes, an untyped subject, tags in two cases.
+    rows = [
+        ("a", RDF_TYPE, "C", "iri", None, None),
+        ("a", RDF_TYPE, "D", "iri", None, None),
+        ("a", "self", "a", "iri", None, None),
+        ("a", "title", "Vaas", "literal", None, "NL"),
+        ("b", RDF_TYPE, "C", "iri", None, None),
+        ("b", "title", "Kom", "literal", None, "nl"),
+        ("b", "part", "_:x", "bnode", None, None),
+        ("_:x", "title", "Deel", "literal", None, "en"),
+        ("c", "note", "untyped", "literal", None, ""),
+    ]
+    triples = spark.createDataFrame(rows, "s string, p string, o string, o_kind string, datatype string, lang string")
+    assert {tuple(r) for r in isolated_subjects(triples).collect()} == {("a", "C", 4), ("a", "D", 4), ("c", None, 1)}
+    got = {(r["class_iri"], r["p"], r["lang"], r["subjects"], r["members"]) for r in language_coverage(triples).collect()}
+    assert got == {("C", "title", "nl", 2, 2), ("D", "title", "nl", 1, 1)}
