@@ -140,6 +140,11 @@ def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
     return ck.check_references(records(spark, base_dir), shape_catalog(spark, base_dir))
 
 
+def orphan_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the newest workbooks that no other record links to and that link to none."""
+    return ck.orphan_records(records(spark, base_dir), shape_catalog(spark, base_dir))
+
+
 def shapes_to_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalog of sheets and columns from the shape documents, also written as one document."""
     catalog = shape_catalog(spark, base_dir)
