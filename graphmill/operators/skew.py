@@ -18,6 +18,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_CONF = "spark.graphmill.hotKeyRows"
@@ -49,20 +50,40 @@ def hot_values(
     Counted over a sample of only the key column; tables smaller than the threshold are counted
     whole, since no key can be hot there and the sample would only add noise.
     """
+    return hot_values_by_column(df, [col], min_rows, fraction, max_keys, seed)[col]
+
+
+def hot_values_by_column(
+    df: DataFrame,
+    cols: list[str],
+    min_rows: int | None = None,
+    fraction: float = SAMPLE_FRACTION,
+    max_keys: int = MAX_HOT_KEYS,
+    seed: int = 7,
+) -> dict[str, list[Any]]:
+    """`hot_values` of several key columns of the same type, found in one pass over `df`.
+
+    The sampled rows are stacked as (column, value) pairs and counted in one aggregation, so a
+    table probed on two keys (a subject and a link target) is scanned once, not once per key.
+    `max_keys` applies to each column.
+    """
     min_rows = hot_key_rows(df) if min_rows is None else min_rows
-    keys = df.select(col).filter(F.col(col).isNotNull())
+    sampled = df.select(*cols)
     scale = 1.0
     if fraction < 1.0 and min_rows * fraction >= 100:
-        keys = keys.sample(fraction=fraction, seed=seed)
+        sampled = sampled.sample(fraction=fraction, seed=seed)
         scale = 1.0 / fraction
-    counts = keys.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    rows = (
-        counts.filter(F.col("n") * F.lit(scale) >= F.lit(min_rows))
-        .orderBy(F.col("n").desc(), F.col(col))
-        .limit(max_keys)
-        .collect()
+    pairs = F.array(*[F.struct(F.lit(c).alias("key_col"), F.col(c).alias("key")) for c in cols])
+    keys = sampled.select(F.explode(pairs).alias("k")).select("k.key_col", "k.key").filter(F.col("key").isNotNull())
+    counts = keys.groupBy("key_col", "key").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.filter(F.col("n") * F.lit(scale) >= F.lit(min_rows)).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key_col").orderBy(F.col("n").desc(), F.col("key")))
     )
-    return [r[col] for r in rows]
+    rows = ranked.filter(F.col("rank") <= max_keys).orderBy("key_col", "rank").collect()
+    found: dict[str, list[Any]] = {c: [] for c in cols}
+    for r in rows:
+        found[r["key_col"]].append(r["key"])
+    return found
 
 
 def salted_join(

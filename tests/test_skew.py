@@ -6,7 +6,7 @@ import pytest
 
 from graphmill.operators.checks import check_references
 from graphmill.operators.closure import ancestors
-from graphmill.operators.skew import HOT_KEY_ROWS_CONF, hot_values, salted_join
+from graphmill.operators.skew import HOT_KEY_ROWS_CONF, hot_values, hot_values_by_column, salted_join
 from graphmill.operators.views import all_link_pairs
 from graphmill.plans.inputs import graph_dataset, records, shape_catalog
 
@@ -28,6 +28,17 @@ def test_hot_values_finds_the_heavy_key(spark):
     assert hot_values(p, "k", min_rows=10_000) == []
 
 
+def test_hot_values_by_column_matches_one_column_at_a_time(spark):
+    # Made-up edges: "hub" is a hot target but a rare subject, "s1" a hot subject; one NULL target.
+    rows = [(f"s{i % 2}", "hub") for i in range(120)] + [("hub", "t1"), ("s2", None), ("s3", "s1")] * 3
+    df = spark.createDataFrame(rows, "s string, o string")
+    for min_rows in (1, 4, 50, 10_000):
+        found = hot_values_by_column(df, ["s", "o"], min_rows=min_rows)
+        assert found == {c: hot_values(df, c, min_rows=min_rows) for c in ("s", "o")}
+    assert hot_values_by_column(df, ["s", "o"], min_rows=50) == {"s": ["s0", "s1"], "o": ["hub"]}
+    assert hot_values_by_column(df, ["s", "o"], min_rows=1, max_keys=1) == {"s": ["s0"], "o": ["hub"]}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("on", [["k"], ["k", "g"]])
 def test_salted_join_equals_plain_join(spark, how, on):
