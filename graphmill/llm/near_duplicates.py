@@ -4,8 +4,8 @@
    partner, which settles most documents without comparing any. Equal sets go on as one.
 2. An index lists for every shingle the sets that have it among their rarest quarter; two similar sets always meet in one
    of these lists. Each set joins the cluster of the set it meets most often, so copies of one text come together.
-3. Only clusters that meet in a list are compared. Sets lie in the clusters' blocks by size, and blocks whose sizes rule out
-   a match are skipped. Within a block, overlaps with all its sets are counted once for the first set, and those of a similar
+3. A set is compared with its own cluster and with others that it meets in a list. Clusters lie in blocks by size, and blocks
+   whose sizes rule out a match are skipped. Within a comparison, overlaps with all sets are counted once for the first set, and those of a similar
    set are derived from them: add the lists of shingles it has more, take away those of shingles it lacks.
 
 What leaves a comparison is a star of links for each class found in it, never all pairs. A link needs
@@ -141,31 +141,42 @@ def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
     chosen = met.groupBy("key").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("cluster"))
     heads_taken = chosen.select(F.col("cluster").alias("key"), F.lit(True).alias("head")).distinct()
     clusters = chosen.join(heads_taken, "key", "left").select("key", F.when(F.col("head"), F.col("key")).otherwise(F.col("cluster")).alias("cluster"))
-    sized = clusters.join(sets.select("key", F.size("shingles").alias("size")), "key")
     # Sets of like size share a block: a class spans a factor of 4/3. Large classes are dealt into several blocks.
     level = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
-    sized = sized.withColumn("level", level)
-    blocks = sized.groupBy("cluster", "level").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("deals"), F.min("size").alias("least"), F.max("size").alias("most")
-    )
-    dealt = sized.join(blocks, ["cluster", "level"]).withColumn("deal", F.pmod(F.xxhash64("key"), F.col("deals")).cast("int"))
-    homes = written(dealt.select("key", "cluster", "level", "deals", "deal", "least", "most"), f"{folder}/homes")
-
-    place = homes.select("key", F.struct("cluster", "level", "deals", "least", "most").alias("block"))
-    meets = index.select("shingle", "key").join(place, "key").select("shingle", "block").distinct()
-    pairs = meets.join(meets.withColumnRenamed("block", "other"), "shingle").filter(F.col("block") <= F.col("other"))
-    fits = (F.col("block.most") >= 0.75 * F.col("other.least")) & (F.col("other.most") >= 0.75 * F.col("block.least"))
-    pairs = pairs.filter(fits).select("block", "other").distinct()
-    deals = [F.explode(F.sequence(F.lit(0), F.col(f"{side}.deals") - 1)).alias(f"{side}_deal") for side in ("block", "other")]
-    units = pairs.select("*", deals[0]).select("*", deals[1])
-    units = units.filter((F.col("block") < F.col("other")) | (F.col("block_deal") <= F.col("other_deal")))
-    sides = F.array(*[F.struct(F.col(f"{s}.cluster"), F.col(f"{s}.level"), F.col(f"{s}_deal").alias("deal")) for s in ("block", "other")])
-    units = units.select(F.xxhash64("block", "other", "block_deal", "other_deal").alias("unit"), F.explode(F.array_distinct(sides)).alias("side"))
-    members = homes.select("key", "cluster", "level", "deal").join(units.select("unit", "side.*"), ["cluster", "level", "deal"])
-    work = members.select("unit", "key").join(sets, "key")
+    sized = clusters.join(sets.select("key", F.size("shingles").alias("size")), "key").withColumn("level", level)
+    deals = sized.groupBy("cluster", "level").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("deals"))
+    dealt = sized.join(deals, ["cluster", "level"])
+    block = F.struct("cluster", "level", F.pmod(F.xxhash64("key"), F.col("deals")).cast("int").alias("deal"))
+    homes = written(dealt.select("key", "size", "cluster", block.alias("block")), f"{folder}/homes")
+
+    visits = written(_visits(index, homes), f"{folder}/visits")
+    rooms = visits.groupBy("block").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("rooms"))
+    members = homes.groupBy("block").agg(F.count(F.lit(1)).alias("members"))
+    hosts = homes.join(members, "block").join(rooms, "block", "left").filter("members > 1 or rooms is not null")
+    hosts = hosts.select("key", "block", F.explode(F.sequence(F.lit(0), F.coalesce("rooms", F.lit(1)) - 1)).alias("room"))
+    guests = visits.join(rooms, "block").select("key", "block", F.pmod(F.xxhash64("key"), F.col("rooms")).cast("int").alias("room"))
+    work = hosts.union(guests).select(F.xxhash64("block", "room").alias("unit"), "key").join(sets, "key")
     return written(work.groupBy("unit").applyInArrow(_compare, "a long, b long"), f"{folder}/links")
 
 
+def _visits(index: DataFrame, homes: DataFrame) -> DataFrame:
+    """(key, size, block): the blocks besides its own with which a set has to be compared.
+
+    A set visits the other blocks of its cluster, and those of clusters that it meets in the index. Of two clusters or
+    blocks the smaller one's sets visit. Blocks whose sizes rule out a match are skipped.
+    """
+    blocks = homes.groupBy("cluster", F.col("block").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    fits = (F.col("size") >= 0.75 * F.col("least")) & (F.col("most") >= 0.75 * F.col("size"))
+    loads = homes.groupBy("cluster").agg(F.sum("size").alias("load"))
+    listed = index.select("shingle", "key").join(homes.join(loads, "cluster").select("key", F.struct("load", "cluster").alias("home")), "key")
+    there = listed.select("shingle", F.col("home").alias("away")).distinct()
+    met = listed.join(there, "shingle").filter(F.col("home") < F.col("away")).select("key", F.col("away.cluster").alias("cluster")).distinct()
+    abroad = met.join(homes.select("key", "size"), "key").join(blocks, "cluster").filter(fits)
+    within = homes.join(blocks, "cluster").filter(fits & (F.col("block") < F.col("other")))
+    columns = ["key", "size", F.col("other").alias("block")]
+    return abroad.select(columns).union(within.select(columns))
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Links between the sets of a unit: each class found gets a star around its smallest key."""
     lists, keys = table.column("shingles").combine_chunks(), table.column("key").to_numpy()
