@@ -19,7 +19,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
     held_out = _in_fold(4, 2)
-    model = toxicity.learn_toxicity(docs.filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels.filter(~held_out))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
@@ -33,7 +33,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
     held_out = _in_fold(3, 1)
     vectors = quality.learn_word_vectors(docs)
-    network = quality.learn_quality(docs.filter(~held_out).join(labels, "doc_id"), vectors)
+    network = quality.learn_quality(docs, labels.filter(~held_out), vectors)
     scored = quality.score_quality(docs, vectors, network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

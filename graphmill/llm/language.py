@@ -65,8 +65,8 @@ def learn_languages(
 
     Rows without a text or language are skipped. Without any usable row, every prediction is `und`.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sample = sample_per_class(rows.filter(F.col("text").isNotNull()), "lang", "key", docs_per_language, MAX_CHARS)
+    labels = docs.filter(F.col(text).isNotNull())
+    sample = sample_per_class(docs, labels, key, text, lang, docs_per_language, MAX_CHARS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +87,7 @@ def learn_languages(
                         names=["lang", "is_word", "piece", "n"],
                     )
 
-    counted = sample.select("text", "lang").mapInArrow(count, "lang string, is_word boolean, piece string, n long")
+    counted = sample.select("text", "label").mapInArrow(count, "lang string, is_word boolean, piece string, n long")
     counted = counted.groupBy("lang", "is_word", "piece").agg(F.sum("n").alias("n"))
     kept = counted.filter(F.col("n") > 1).orderBy(F.desc("n"), "lang", "is_word", "piece").limit(max_pieces)
     return _model(kept.toPandas())

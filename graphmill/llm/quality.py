@@ -17,7 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from graphmill.llm.columns import add_columns
 from graphmill.llm.fixed_arrays import combine
@@ -136,13 +135,12 @@ def fit_network(x: np.ndarray, y: np.ndarray, weight: np.ndarray, units: int = 3
 
 
 def learn_quality(
-    labelled: DataFrame, vectors: np.ndarray, key: str = "doc_id", text: str = "text", label: str = "quality",
+    docs: DataFrame, labels: DataFrame, vectors: np.ndarray, key: str = "doc_id", text: str = "text", label: str = "quality",
     docs_per_class: int = DOCS_PER_CLASS,
 ) -> Network:
     """Fit the network to about `docs_per_class` labelled documents of each class, weighted back to their shares."""
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = sample_per_class(rows, "label", "key", docs_per_class, MAX_CHARS)
-    shared = labelled.sparkSession.sparkContext.broadcast(vectors)
+    sample = sample_per_class(docs, labels, key, text, label, docs_per_class, MAX_CHARS)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pooled(column: pa.Array) -> list[pa.Array]:
         return [pa.array([row.tobytes() for row in pool(column, shared.value)], pa.binary())]

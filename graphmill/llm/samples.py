@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _STEPS = 1 << 30
 
 
-def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int, max_chars: int) -> DataFrame:
-    """About `per_class` rows of each label, with column `weight` = rows of the label / rows kept of it.
+def sample_per_class(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int, max_chars: int
+) -> DataFrame:
+    """(key, text, label, weight) of about `per_class` documents of each label; `weight` is how many each stands for.
 
-    Whether a row is taken depends on a hash of its key, so reruns take the same rows. Rows without a
-    label and texts of over `max_chars` characters are not used for fitting. `rows` has a column `text`.
+    The rows to take are picked among the labels alone, by a hash of the key, so reruns take the same ones and only their
+    texts are read on. Rows without a label and texts of over `max_chars` characters are not used for fitting.
     """
-    usable = rows.filter(F.col(label).isNotNull() & (F.length(F.coalesce("text", F.lit(""))) <= max_chars))
-    sizes = usable.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
-    share: Column = F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("_n"))
-    drawn = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_STEPS)) < share * _STEPS
-    joined = usable.join(sizes, F.col(label) == F.col("_label"))
-    return joined.filter(drawn).withColumn("weight", 1.0 / share).drop("_label", "_n")
+    usable = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).filter("key is not null and label is not null")
+    sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    share = F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("n"))
+    drawn = F.pmod(F.xxhash64("key", F.lit(17)), F.lit(_STEPS)) < share * _STEPS
+    # One row for each label, and then about per_class rows for each: both are small whatever the input.
+    taken = usable.join(F.broadcast(sizes), "label").filter(drawn).select("key", "label", (1.0 / share).alias("weight"))
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    return texts.join(F.broadcast(taken), "key").filter(F.length("text") <= max_chars).select("key", "text", "label", "weight")

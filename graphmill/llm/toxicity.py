@@ -11,22 +11,22 @@ Null and empty texts have no sentence and score 0.
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from graphmill.llm.columns import add_columns
 from graphmill.llm.samples import sample_per_class
 
-DOCS_PER_CLASS = 3000
+DOCS_PER_CLASS = 2000
 MAX_CHARS = 20_000
 STEM = 4
 # Features take part if they occur in so many sampled documents, and at rates that differ between the classes by so
 # many standard errors. The rest would only let the model learn its sample by heart.
-MIN_DOCS = 5
+MIN_DOCS = 4
 MIN_DIFFERENCE = 4.0
 # A sentence is reported from this probability.
 OFFENDING = 0.3
@@ -52,21 +52,21 @@ def _features(word: str) -> tuple[str, str]:
 
 
 def learn_toxicity(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", docs_per_class: int = DOCS_PER_CLASS
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+    docs_per_class: int = DOCS_PER_CLASS,
 ) -> ToxicityModel:
     """Fit the model to about `docs_per_class` labelled documents of each class, weighted back to their shares.
 
     With labels of one class only, or none, every sentence gets the same small probability.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    taken = sample_per_class(rows, "label", "key", docs_per_class, MAX_CHARS).orderBy("key").toPandas()
+    taken = sample_per_class(docs, labels, key, text, label, docs_per_class, MAX_CHARS).orderBy("key").toPandas()
     return fit_toxicity(taken["text"].tolist(), taken["label"].to_numpy(dtype=float), taken["weight"].to_numpy(dtype=float))
 
 
 def fit_toxicity(texts: list[str | None], labels: np.ndarray, weights: np.ndarray, rounds: int = 60) -> ToxicityModel:
     """Full-batch gradient steps with per-weight scaling on the noisy-or likelihood."""
     ids: dict[str, int] = {}
-    feature, sentence, doc_of_sentence = [], [], []
+    feature, sentence, doc_of_sentence = array("q"), array("q"), array("q")
     for d, t in enumerate(texts):
         fresh = True
         for token in _TOKEN.findall((t or "").lower()):
@@ -81,7 +81,7 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, weights: np.ndarra
                 sentence.append(len(doc_of_sentence) - 1)
     if len(set(labels.tolist())) < 2 or not feature:
         return ToxicityModel({}, {}, -7.0)
-    f, s, d = (np.array(x, dtype=np.int64) for x in (feature, sentence, doc_of_sentence))
+    f, s, d = (np.frombuffer(x, dtype=np.int64) for x in (feature, sentence, doc_of_sentence))
     pairs = np.unique(f * len(texts) + d[s])
     docs = np.bincount(pairs // len(texts), minlength=len(ids))
     toxic_docs = np.bincount(pairs // len(texts), weights=labels[pairs % len(texts)], minlength=len(ids))
