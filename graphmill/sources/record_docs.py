@@ -10,8 +10,6 @@ document is streamed out by the task holding that source. Reading parses each do
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def _json_string(c: Column) -> Column:
 
 
 def _json_value(c: Column) -> Column:
-    plain = c.rlike(r"^-?(0|[1-9][0-9]*)$") | c.isin("true", "false")
+    plain = c.rlike(r"^(0|-?[1-9][0-9]*)\z") | c.isin("true", "false")
     return F.when(plain, c).otherwise(_json_string(c))
 
 
@@ -79,17 +77,10 @@ def write_record_documents(records: DataFrame, path: str) -> str:
     return path
 
 
-def source_from_path(path_col: Column) -> Column:
-    """The `source=<name>` folder value of a file path, unescaped."""
-    enc = F.regexp_extract(path_col, r"source=([^/]*)/[^/]*$", 1)
-    return F.url_decode(F.replace(enc, F.lit("+"), F.lit("%2B")))
-
-
 def read_record_documents(spark: SparkSession, path: str) -> DataFrame:
     """(source, sheet, pos, fields) of every record of every document under `path`."""
-    docs = spark.read.text(os.path.join(path, "*"), wholetext=True).select(
-        source_from_path(F.input_file_name()).alias("source"), F.from_json("value", DOC_SCHEMA).alias("doc")
-    )
+    files = spark.read.schema("value string, source string").text(path, wholetext=True)
+    docs = files.select("source", F.from_json("value", DOC_SCHEMA).alias("doc"))
     sheets = docs.select("source", F.explode("doc").alias("sheet", "recs"))
     return sheets.select("source", "sheet", F.posexplode("recs").alias("pos", "fields")).select(
         "source", "sheet", F.col("pos").cast("long").alias("pos"), "fields"

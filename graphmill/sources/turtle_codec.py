@@ -329,30 +329,3 @@ def parse_turtle(text: str, bnode_prefix: str = "") -> list[tuple]:
     TurtleError with the line and column of the first syntax error.
     """
     return _Parser(text, bnode_prefix).parse()
-
-
-# -- encoding -----------------------------------------------------------------------------------
-
-def _escape_literal(text: str) -> str:
-    out = text.replace("\\", "\\\\").replace('"', '\\"').replace("\n", "\\n").replace("\r", "\\r")
-    return out.replace("\t", "\\t").replace("\b", "\\b").replace("\f", "\\f")
-
-
-def _escape_iri(text: str) -> str:
-    bad = ' <>"{}|^`\\'
-    return "".join(f"\\u{ord(ch):04X}" if ch in bad or ord(ch) < 0x20 else ch for ch in text)
-
-
-def format_term(text: str, kind: str, datatype: str | None = None, lang: str | None = None) -> str:
-    """A term in Turtle syntax."""
-    if kind == "iri":
-        return f"<{_escape_iri(text)}>"
-    if kind == "bnode":
-        label = text[2:] if text.startswith("_:") else text
-        return "_:" + re.sub(r"[^A-Za-z0-9_]", "_", label)
-    lit = f'"{_escape_literal(text)}"'
-    if lang:
-        return f"{lit}@{lang}"
-    if datatype and datatype != XSD_STRING:
-        return f"{lit}^^<{_escape_iri(datatype)}>"
-    return lit

@@ -10,6 +10,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from graphmill.operators.graph import latest_releases
+from graphmill.operators.records import read_records_json, write_records
 from graphmill.plans.inputs import graph_triples, records
 from graphmill.sources.graph_files import read_turtle_folder, write_turtle
 from graphmill.sources.record_docs import read_record_documents, write_record_documents
@@ -49,6 +50,38 @@ def test_turtle_round_trip(spark, data_root):
     assert back.count() == data.count()
 
 
+def test_turtle_keeps_sources_and_blank_nodes_apart(spark):
+    # Made-up sources and labels with signs that paths, URLs and Turtle treat specially.
+    sources, labels = ["a%b", "x'y", "p:q", "s#1", "[z]", "12", "a+b c"], ["a-b", "a.b", "a_b", "ab", "é", "n1", "x"]
+    rows = [(s, f"_:{b}", "http://ex.org/p", f"_:{b}", "bnode", None, None) for s in sources for b in labels]
+    data = spark.createDataFrame(rows, ",".join(f"{c} string" for c in COLS)).repartition(7)
+    path = os.path.join(tempfile.mkdtemp(prefix="graphmill-ttl-"), "out")
+    write_turtle(data, path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert len(files) == len(sources)
+    back = read_turtle_folder(spark, path).collect()
+    assert {r["source"] for r in back} == set(sources)
+    assert all(r["s"] == r["o"] for r in back) and len({r["s"] for r in back}) == len(rows)
+
+
+def test_record_documents_keep_exact_text(spark):
+    values = ["12\n", "-0", "0", "-5", "007", "true", "true\n", "1.50", " x ", 'a "b" \\']
+    rows = [(s, "Object", 1, {"f": values}) for s in ("a%b", "x'y", "p:q", "s#1", "[z]", "12")]
+    recs = spark.createDataFrame(rows, "source string, sheet string, row_no long, fields map<string,array<string>>")
+    path = os.path.join(tempfile.mkdtemp(prefix="graphmill-docs-"), "docs")
+    write_record_documents(recs, path)
+    back = {r["source"]: r["fields"]["f"] for r in read_record_documents(spark, path).collect()}
+    assert back == {r[0]: values for r in rows}
+
+
+def test_records_json_round_trip(spark, data_root):
+    recs = records(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(tempfile.mkdtemp(prefix="graphmill-json-"), "records")
+    write_records(recs, path)
+    rows = [[(r["source"], r["sheet"], r["row_no"], r["fields"]) for r in df.collect()] for df in (recs, read_records_json(spark, path))]
+    assert sorted(rows[0], key=repr) == sorted(rows[1], key=repr) and rows[0]
+
+
 def test_record_documents_round_trip(spark, data_root):
     base = os.path.join(data_root, "odd")
     recs = records(spark, base).cache()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from graphmill.sources.turtle_codec import TurtleError, format_term, parse_turtle
+from graphmill.sources.graph_files import object_term
+from graphmill.sources.turtle_codec import TurtleError, parse_turtle
 
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
 XSD = "http://www.w3.org/2001/XMLSchema#"
@@ -65,7 +66,7 @@ def test_empty_documents():
     assert parse_turtle("# only a comment\n@prefix a: <http://a/> .") == []
 
 
-def test_term_round_trip():
+def test_term_round_trip(spark):
     # Made-up literal text with every character that needs escaping.
     odd = 'quote " back \\ new\nline tab\t cr\r ünï 中文 ​'
     terms = [
@@ -75,7 +76,9 @@ def test_term_round_trip():
         ("42", "literal", XSD + "integer", None),
         ("_:b7", "bnode", None, None),
     ]
-    doc = "".join(f"<http://ex.org/s> <http://ex.org/p> {format_term(*t)} .\n" for t in terms)
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(terms)], "i int, o string, o_kind string, datatype string, lang string")
+    written = [r["term"] for r in rows.select("i", object_term().alias("term")).orderBy("i").collect()]
+    doc = "".join(f"<http://ex.org/s> <http://ex.org/p> {term} .\n" for term in written)
     back = [(o, k, dt, lang) for _s, _p, o, k, dt, lang in parse_turtle(doc)]
     assert back[:4] == terms[:4]
     assert back[4][1] == "bnode"
