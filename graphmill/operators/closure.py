@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphmill.operators.skew import hot_values, salted_join
+from graphmill.operators.skew import hot_keys, salted_join
 from graphmill.session import cut_lineage
 from graphmill.terms import SKOS_BROADER
 
@@ -26,7 +26,7 @@ def ancestors(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     depth = 1
     while max_rounds is None or depth < max_rounds:
         reached = salted_join(
-            frontier.select("concept", "ancestor"), step, ["ancestor"], "inner", "ancestor", hot_values(frontier, "ancestor")
+            frontier.select("concept", "ancestor"), step, ["ancestor"], "inner", "ancestor", hot_keys(frontier, "ancestor")
         )
         candidates = reached.select("concept", F.col("next").alias("ancestor")).distinct()
         new = cut_lineage(

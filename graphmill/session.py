@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.graphmill.outputDir"
 
@@ -33,14 +32,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def ensure_checkpointing(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a reliable folder, and return it."""
-    folder = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for the files a job writes.
 
@@ -62,22 +53,5 @@ def written(df: DataFrame, path: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in reliable storage so later stages do not recompute it."""
-    ensure_checkpointing(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-# Largest side, in rows, that operators broadcast explicitly; beyond it they use a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a catalog-sized table for broadcast only after checking its size.
-
-    Catalog-derived tables (rules, columns, sheet lists) are normally tiny, but an operator may be
-    given any catalog. The check counts at most `limit + 1` rows; past the limit the table is
-    returned unmarked, so Spark plans an ordinary shuffle join instead.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    """Write a DataFrame to shared storage once, so later steps read it instead of computing it again."""
+    return written(df, output_dir(df.sparkSession, "steps"))

@@ -6,7 +6,7 @@ import pytest
 
 from graphmill.operators.checks import check_references
 from graphmill.operators.closure import ancestors
-from graphmill.operators.skew import HOT_KEY_ROWS_CONF, hot_values, hot_values_by_column, salted_join
+from graphmill.operators.skew import HOT_KEY_ROWS_CONF, hot_keys, salted_join
 from graphmill.operators.views import all_link_pairs
 from graphmill.plans.inputs import graph_dataset, records, shape_catalog
 
@@ -22,21 +22,15 @@ def _probe_build(spark):
     return p, b
 
 
-def test_hot_values_finds_the_heavy_key(spark):
-    p, _ = _probe_build(spark)
-    assert hot_values(p, "k", min_rows=50) == ["hub"]
-    assert hot_values(p, "k", min_rows=10_000) == []
+def _keys(df):
+    return sorted(r[0] for r in df.collect())
 
 
-def test_hot_values_by_column_matches_one_column_at_a_time(spark):
-    # Made-up edges: "hub" is a hot target but a rare subject, "s1" a hot subject; one NULL target.
-    rows = [(f"s{i % 2}", "hub") for i in range(120)] + [("hub", "t1"), ("s2", None), ("s3", "s1")] * 3
-    df = spark.createDataFrame(rows, "s string, o string")
-    for min_rows in (1, 4, 50, 10_000):
-        found = hot_values_by_column(df, ["s", "o"], min_rows=min_rows)
-        assert found == {c: hot_values(df, c, min_rows=min_rows) for c in ("s", "o")}
-    assert hot_values_by_column(df, ["s", "o"], min_rows=50) == {"s": ["s0", "s1"], "o": ["hub"]}
-    assert hot_values_by_column(df, ["s", "o"], min_rows=1, max_keys=1) == {"s": ["s0"], "o": ["hub"]}
+def test_hot_keys_finds_every_heavy_key(spark):
+    p, _ = _probe_build(spark)
+    assert _keys(hot_keys(p, "k", min_rows=50)) == ["hub"]
+    assert _keys(hot_keys(p, "k", min_rows=10_000)) == []
+    assert _keys(hot_keys(p, "k", min_rows=1)) == ["a", "hub", "lonely"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -46,7 +40,7 @@ def test_salted_join_equals_plain_join(spark, how, on):
     if how in ("left_semi", "left_anti"):
         b = b.select(*on).distinct() if on == ["k", "g"] else b.select("k", "w")
     plain = p.join(b, on, how)
-    split = salted_join(p, b, on, how, "k", ["hub", "a"], salts=5)
+    split = salted_join(p, b, on, how, "k", spark.createDataFrame([("hub",), ("a",)], "k string"), salts=5)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert split.columns == plain.columns
 
@@ -54,7 +48,7 @@ def test_salted_join_equals_plain_join(spark, how, on):
 def test_salted_join_rejects_preserved_build_side(spark):
     p, b = _probe_build(spark)
     with pytest.raises(ValueError):
-        salted_join(p, b, ["k"], "full", "k", ["hub"])
+        salted_join(p, b, ["k"], "full", "k", p.select("k"))
 
 
 @pytest.fixture
