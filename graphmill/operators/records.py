@@ -7,7 +7,7 @@ workbook may hold a large share of all cells, but its rows spread over many keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphmill.functions.names import clean_name
@@ -59,11 +59,24 @@ def column_layout(cells: DataFrame) -> DataFrame:
     )
 
 
-def field_cells(cells: DataFrame, delimiter: str = "|") -> DataFrame:
+def counting_sheets(cells: DataFrame, newest_only: bool) -> DataFrame:
+    """(source, file_modified, sheet_pos, sheet_name) of the sheets that count, optionally in the newest workbooks only.
+
+    One pass over the cells leaves a row per sheet; which workbook is the newest follows from these.
+    """
+    sheets = cells.select("source", "file_modified", "sheet_pos", "sheet").distinct()
+    if newest_only:
+        newest = F.max("file_modified").over(Window.partitionBy("source"))
+        sheets = sheets.withColumn("newest", newest).filter(F.col("file_modified") == F.col("newest")).drop("newest")
+    return kept_sheets(sheets)
+
+
+def field_cells(cells: DataFrame, delimiter: str = "|", newest_only: bool = False) -> DataFrame:
     """Data cells of kept sheets and columns, named and split into value lists.
 
     Columns whose raw header is NULL or starts with `_` are dropped, as are NULL and empty cells
-    and the header row. Returns source, file_modified, sheet, row_no, col_pos, field, vals.
+    and the header row. Returns source, file_modified, sheet, row_no, col_pos, field, vals. The cells
+    are read twice: for their sheets, and for their values.
     """
     data = cells.filter(
         (F.col("row_no") >= 1)
@@ -73,9 +86,10 @@ def field_cells(cells: DataFrame, delimiter: str = "|") -> DataFrame:
         & (F.col("value") != "")
         & ~F.col("sheet").startswith("_")
     ).select("source", "file_modified", "sheet_pos", "col_pos", "header", "row_no", "value")
-    named = data.join(column_layout(cells), ["source", "file_modified", "sheet_pos", "col_pos", "header"])
+    named = data.join(counting_sheets(cells, newest_only), ["source", "file_modified", "sheet_pos"])
     return named.select(
-        "source", "file_modified", "sheet", "row_no", "col_pos", "field", split_values("value", delimiter).alias("vals"),
+        "source", "file_modified", F.col("sheet_name").alias("sheet"), "row_no", "col_pos", clean_name("header").alias("field"),
+        split_values("value", delimiter).alias("vals"),
     )
 
 
@@ -102,8 +116,7 @@ def assemble_records(fields: DataFrame, keys: tuple[str, ...] = ("source", "shee
 
 def workbooks_to_records(cells: DataFrame, delimiter: str = "|", newest_only: bool = True) -> DataFrame:
     """Sparse records (source, sheet, row_no, fields) of each source's newest workbook."""
-    src = newest_workbooks(cells) if newest_only else cells
-    return assemble_records(field_cells(src, delimiter))
+    return assemble_records(field_cells(cells, delimiter, newest_only))
 
 
 def write_records(records: DataFrame, path: str) -> None:
