@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphmill.session import broadcast_if_small
 from graphmill.terms import MISSING_NS, RDF_TYPE, TRIPLE_COLUMNS
 
 
@@ -162,21 +161,21 @@ def _rank_window():
 def conflicting_values(graph_triples: DataFrame, single_valued: DataFrame) -> DataFrame:
     """Subjects whose single-valued property gets different values from different contributors.
 
-    `single_valued` lists properties (column `p`) that the catalog allows once per subject; it is
-    bounded by the catalog and broadcast. Over each source's newest graph, one row per (s, p)
-    with more than one distinct object term coming from at least two sources: values counts the
-    distinct terms and sources the contributors stating any of them. Counting happens on
-    distinct (s, p, term) and (s, p, source) pairs, so a subject with many statements never
-    gathers them in one place.
+    `single_valued` lists (class_iri, p): properties that the catalog allows once for members of a
+    class. Over each source's newest graph, one row per (s, p) of such a member with more than one
+    distinct object term, where at least one source doesn't state all of them: values counts the
+    distinct terms and sources the contributors stating any of them. Counting happens on distinct
+    pairs, so a subject with many statements never gathers them in one place.
     """
-    stated = (
-        latest_releases(graph_triples)
-        .join(broadcast_if_small(single_valued.select("p").distinct()), "p", "left_semi")
-        .select("source", *TRIPLE_COLUMNS)
-    )
+    latest = latest_releases(graph_triples)
+    typed = latest.filter((F.col("p") == RDF_TYPE) & (F.col("o_kind") == "iri")).select("s", F.col("o").alias("class_iri")).distinct()
+    limited = typed.join(single_valued.select("class_iri", "p").distinct(), "class_iri").select("s", "p").distinct()
+    stated = latest.join(limited, ["s", "p"], "left_semi").select("source", *TRIPLE_COLUMNS).distinct()
+    pairs = stated.groupBy("s", "p").agg(F.count(F.lit(1)).alias("stated"))
     values = stated.select(*TRIPLE_COLUMNS).distinct().groupBy("s", "p").agg(F.count(F.lit(1)).alias("values"))
     sources = stated.select("s", "p", "source").distinct().groupBy("s", "p").agg(F.count(F.lit(1)).alias("sources"))
-    return values.join(sources, ["s", "p"]).filter((F.col("values") > 1) & (F.col("sources") > 1))
+    differ = (F.col("values") > 1) & (F.col("sources") > 1) & (F.col("stated") < F.col("values") * F.col("sources"))
+    return pairs.join(values, ["s", "p"]).join(sources, ["s", "p"]).filter(differ).select("s", "p", "values", "sources")
 
 
 def class_property_coverage(triples: DataFrame) -> DataFrame:

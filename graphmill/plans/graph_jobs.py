@@ -135,7 +135,7 @@ def approx_distinct_values_per_property(spark: SparkSession, base_dir: str) -> D
 def conflicting_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subjects for which contributors state different values of a property the template allows once."""
     catalog = shape_catalog(spark, base_dir)
-    single = catalog.filter(F.col("max_count") == 1).select(F.col("property").alias("p"))
+    single = catalog.filter(F.col("max_count") == 1).select("class_iri", F.col("property").alias("p"))
     return g.conflicting_values(graph_triples(spark, base_dir), single)
 
 

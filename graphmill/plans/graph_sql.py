@@ -138,14 +138,14 @@ CONCEPT_VIEW = _DATASET + (
     + "\n".join(f"LEFT JOIN ds c{k} ON c{k}.s = m.s AND c{k}.p = '{prop}'" for k, (_, prop) in enumerate(_CONCEPT_COLUMNS))
 )
 
-# Properties the template allows once per subject (max_count 1), as declared by the shape documents.
-SINGLE_VALUED_PROPERTIES = [
-    ERF + "titel",
-    ERF + "datering",
-    ERF + "rechten",
-    ERF + "duur",
-    ERF + "geboortejaar",
-    ERF + "begin",
+# Classes and the properties their members may have once (max_count 1), as declared by the shape documents.
+SINGLE_VALUED = [
+    (ERF + "Object", ERF + "titel"),
+    (ERF + "Object", ERF + "datering"),
+    (ERF + "Object", ERF + "rechten"),
+    (ERF + "Object", ERF + "duur"),
+    (ERF + "Maker", ERF + "geboortejaar"),
+    (ERF + "Tentoonstelling", ERF + "begin"),
 ]
 
 CONFLICTING_VALUES = f"""
@@ -153,11 +153,15 @@ WITH latest AS (
   SELECT g.* FROM graph_triples g
   JOIN (SELECT source, max(release) AS r FROM graph_triples GROUP BY source) m
     ON g.source = m.source AND g.release = m.r
-  WHERE g.p IN ({', '.join(f"'{p}'" for p in SINGLE_VALUED_PROPERTIES)})
+), limited AS (
+  SELECT DISTINCT t.s, v.p FROM latest t
+  JOIN (VALUES {', '.join(f"('{c}', '{p}')" for c, p in SINGLE_VALUED)}) v(c, p) ON t.o = v.c
+  WHERE t.p = '{RDF_TYPE}' AND t.o_kind = 'iri'
 )
-SELECT s, p, count(DISTINCT row(o, o_kind, datatype, lang)) AS "values", count(DISTINCT source) AS sources
-FROM latest GROUP BY s, p
+SELECT g.s, g.p, count(DISTINCT row(o, o_kind, datatype, lang)) AS "values", count(DISTINCT source) AS sources
+FROM latest g JOIN limited l ON g.s = l.s AND g.p = l.p GROUP BY g.s, g.p
 HAVING count(DISTINCT row(o, o_kind, datatype, lang)) > 1 AND count(DISTINCT source) > 1
+  AND count(DISTINCT row(source, o, o_kind, datatype, lang)) < count(DISTINCT row(o, o_kind, datatype, lang)) * count(DISTINCT source)
 """
 
 CLASS_PROPERTY_COVERAGE = _DATASET + f"""

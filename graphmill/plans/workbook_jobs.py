@@ -13,13 +13,13 @@ from graphmill.operators import checks as ck
 from graphmill.operators.catalog import catalog_documents, enrich_catalogs as enrich, merge_catalogs
 from graphmill.operators.graph import diff_graphs, gap_usage
 from graphmill.operators.mapping import GRAPH_COLUMNS, strict_graph, workbooks_to_graph as map_sources
-from graphmill.operators.records import newest_workbooks, write_records
+from graphmill.operators.records import field_cells, write_records
 from graphmill.operators.shapes import CATALOG_COLUMNS
 from graphmill.operators.views import entity_view
 from graphmill.operators.vocabulary import extract_custom_vocabulary as custom_vocabulary
 from graphmill.operators.vocabulary import extract_prefixes as prefixes
 from graphmill.plans.inputs import cells, records, shape_catalog
-from graphmill.session import broadcast_if_small, cut_lineage, output_dir, written
+from graphmill.session import cut_lineage, output_dir, written
 from graphmill.sources.graph_files import write_turtle
 from graphmill.terms import TRIPLE_COLUMNS
 
@@ -108,7 +108,7 @@ def records_per_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(F.size(ck.record_codes(recs)) > 0, 1).otherwise(0)).cast("long").alias("with_code"),
         F.sum(F.size("fields")).cast("long").alias("fields"),
     )
-    return summary.join(broadcast_if_small(declared), "sheet", "left").select(
+    return summary.join(declared, "sheet", "left").select(
         "source", "sheet", "records", "with_code", "fields", F.coalesce("declared", F.lit(False)).alias("declared")
     )
 
@@ -249,11 +249,6 @@ def diff_workbook_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return diff_graphs(older, newer, ["source"]).select("change", "source", *TRIPLE_COLUMNS)
 
 
-def newest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return newest_workbooks(cells(spark, base_dir))
-
-
-
 def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode every uploaded `.xlsx` file into cells; lock files are skipped and unreadable files
     are written to a quarantine list with their path and reason."""
@@ -269,7 +264,8 @@ def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suggest_property_for_header(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every column that only got a placeholder property, the property other contributors most
-    often declare for a column of the same name (compared ignoring case).
+    often declare for a column of the same name (compared ignoring case). A contributor's vote counts only
+    for columns that its newest workbook has, not for the whole template.
 
     Returns source, sheet, col, placeholder, suggested_property, support (declaring columns) and
     share (support over all declared columns of that name). Columns whose name no contributor
@@ -277,7 +273,8 @@ def suggest_property_for_header(spark: SparkSession, base_dir: str) -> DataFrame
     """
     from graphmill.terms import MISSING_NS
 
-    catalog = cut_lineage(enriched_catalogs(spark, base_dir).filter(F.col("col").isNotNull()))
+    used = field_cells(cells(spark, base_dir), newest_only=True).select("source", "sheet", F.col("field").alias("col")).distinct()
+    catalog = cut_lineage(enriched_catalogs(spark, base_dir).join(used, ["source", "sheet", "col"], "left_semi"))
     declared = catalog.filter(~F.col("property").startswith(MISSING_NS)).select(
         F.lower("col").alias("key"), "property"
     )

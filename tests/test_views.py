@@ -111,11 +111,16 @@ def test_conflicting_values(spark):
         ("a", 1, 2, "s2", "t", "Een", "literal", "x:str", None),
         ("a", 1, 3, "s2", "t", "Twee", "literal", "x:str", None),
         ("c", 1, 0, "s1", "n", "Other", "literal", "x:str", None),
+        # Both sources state the same two titles, and a member of another class may have several.
+        *[(src, 1, 9, "s3", "t", title, "literal", "x:str", None) for src in ("a", "c") for title in ("Een", "Twee")],
+        ("a", 1, 10, "s4", "t", "Een", "literal", "x:str", None),
+        ("c", 1, 10, "s4", "t", "Twee", "literal", "x:str", None),
+        *[("c", 1, 20, s, RDF_TYPE, "K2" if s == "s4" else "K1", "iri", None, None) for s in ("s1", "s2", "s3", "s4")],
     ]
     gt = spark.createDataFrame(
         rows, "source string, release int, seq bigint, s string, p string, o string, o_kind string, datatype string, lang string"
     )
-    single = spark.createDataFrame([("t",), ("d",)], "p string")
+    single = spark.createDataFrame([("K1", "t"), ("K1", "d")], "class_iri string, p string")
     got = {tuple(r) for r in conflicting_values(gt, single).collect()}
     assert got == {("s1", "t", 2, 2)}
 
