@@ -108,7 +108,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, block_rows: int = BLOCK_
                     part = slice(at, at + QUERIES_AT_ONCE)
                     yield _best(q_ids[part], ids, scores(each[part], lists, len(ids), kind), k)
 
-    found = data.join(asked, "block").mapInArrow(search, "query_id long, id long, score long")
+    # Blocks are small but costly to search, so they are dealt over many tasks by number, not by size.
+    tasks = min(blocks * query_blocks, 16 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    work = data.join(asked, "block").repartition(tasks, "block", "query_block")
+    found = work.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
