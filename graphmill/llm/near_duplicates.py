@@ -101,8 +101,10 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     alike = candidates.select("key", F.xxhash64("shingles", "size").alias("content"))
     first_of = alike.groupBy("content").agg(F.min("key").alias("first"))
     same = written(alike.join(first_of, "content").select("key", "first"), f"{folder}/same")
-    distinct = candidates.join(same.filter(F.col("key") == F.col("first")).select("key").distinct(), "key")
-    links = similar_sets(distinct.select("key", "shingles"), folder)
+    firsts = same.filter(F.col("key") == F.col("first")).select("key").distinct()
+    # Read several times below, so the sets are shuffled for this join once only.
+    distinct = written(candidates.select("key", "shingles").join(firsts, "key"), f"{folder}/distinct")
+    links = similar_sets(distinct, folder)
     repeated = same.filter(F.col("key") != F.col("first")).select(F.col("key").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.union(repeated))
     found = sets.select("key", "size").join(classes.withColumnRenamed("id", "key"), "key", "left")
