@@ -138,8 +138,8 @@ def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
 
     listed = sets.select("key", "shingles").mapInArrow(rarest, "shingle long, key long")
     heads = listed.groupBy("shingle").agg(F.min("key").alias("head"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    index = written(listed.join(heads.drop("n"), "shingle"), f"{folder}/index")
-    met = index.groupBy("key", "head").agg(F.count(F.lit(1)).alias("n"))
+    met = listed.join(heads.drop("n"), "shingle").groupBy("key", "head").agg(F.count(F.lit(1)).alias("n"))
+    met = written(met, f"{folder}/met")
     chosen = met.groupBy("key").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("cluster"))
     heads_taken = chosen.select(F.col("cluster").alias("key"), F.lit(True).alias("head")).distinct()
     clusters = chosen.join(heads_taken, "key", "left").select("key", F.when(F.col("head"), F.col("key")).otherwise(F.col("cluster")).alias("cluster"))
@@ -151,7 +151,7 @@ def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
     block = F.struct("cluster", "level", F.pmod(F.xxhash64("key"), F.col("deals")).cast("int").alias("deal"))
     homes = written(dealt.select("key", "size", "cluster", block.alias("block")), f"{folder}/homes")
 
-    visits = written(_visits(index, homes), f"{folder}/visits")
+    visits = written(_visits(met, homes), f"{folder}/visits")
     rooms = visits.groupBy("block").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("rooms"))
     members = homes.groupBy("block").agg(F.count(F.lit(1)).alias("members"))
     hosts = homes.join(members, "block").join(rooms, "block", "left").filter("members > 1 or rooms is not null")
@@ -161,19 +161,20 @@ def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
     return written(work.groupBy("unit").applyInArrow(_compare, "a long, b long"), f"{folder}/links")
 
 
-def _visits(index: DataFrame, homes: DataFrame) -> DataFrame:
+def _visits(met: DataFrame, homes: DataFrame) -> DataFrame:
     """(key, size, block): the blocks besides its own with which a set has to be compared.
 
-    A set visits the other blocks of its cluster, and those of clusters that it meets in the index. Of two clusters or
+    A set visits the other blocks of its cluster, and those of clusters that it meets. Sets in one list share the list's
+    head, its smallest key, so meeting at heads misses none and needs far fewer rows than the lists. Of two clusters or
     blocks the smaller one's sets visit. Blocks whose sizes rule out a match are skipped.
     """
     blocks = homes.groupBy("cluster", F.col("block").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
     fits = (F.col("size") >= 0.75 * F.col("least")) & (F.col("most") >= 0.75 * F.col("size"))
     loads = homes.groupBy("cluster").agg(F.sum("size").alias("load"))
-    listed = index.select("shingle", "key").join(homes.join(loads, "cluster").select("key", F.struct("load", "cluster").alias("home")), "key")
-    there = listed.select("shingle", F.col("home").alias("away")).distinct()
-    met = listed.join(there, "shingle").filter(F.col("home") < F.col("away")).select("key", F.col("away.cluster").alias("cluster")).distinct()
-    abroad = met.join(homes.select("key", "size"), "key").join(blocks, "cluster").filter(fits)
+    listed = met.select("head", "key").join(homes.join(loads, "cluster").select("key", F.struct("load", "cluster").alias("home")), "key")
+    there = listed.select("head", F.col("home").alias("away")).distinct()
+    abroad = listed.join(there, "head").filter(F.col("home") < F.col("away")).select("key", F.col("away.cluster").alias("cluster")).distinct()
+    abroad = abroad.join(homes.select("key", "size"), "key").join(blocks, "cluster").filter(fits)
     within = homes.join(blocks, "cluster").filter(fits & (F.col("block") < F.col("other")))
     columns = ["key", "size", F.col("other").alias("block")]
     return abroad.select(columns).union(within.select(columns))
