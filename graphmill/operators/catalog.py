@@ -11,7 +11,7 @@ workbook's sheets and headers that nothing declared. A declared field left empty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphmill.functions.names import clean_name
@@ -223,3 +223,23 @@ def catalog_documents(catalog: DataFrame, keys: list[str]) -> DataFrame:
             {"ignoreNullFields": "false"},
         ).alias("body"),
     )
+
+
+def vocabulary_conflicts(catalog: DataFrame, merged: DataFrame) -> DataFrame:
+    """Sheet classes and column fields that sources define differently: (sheet, col, field, value, sources, wins).
+
+    One row for each value, NULL included, with the number of sources that hold it and whether `merged` keeps it.
+    """
+
+    def fields(rows: DataFrame, *keys: str) -> DataFrame:
+        of_sheet = F.struct(F.lit(None).cast("string").alias("col"), F.lit("class_iri").alias("field"), F.col("class_iri").alias("value"))
+        of_column = [F.struct("col", F.lit(f).alias("field"), F.col(f).alias("value")) for f in ("property", "datatype", "value_class")]
+        facts = F.when(F.col("col").isNull(), F.array(of_sheet)).otherwise(F.array(of_sheet, *of_column))
+        return rows.select(*keys, "sheet", F.inline(facts)).distinct()
+
+    names = ["sheet", "col", "field", "value"]
+    held = fields(catalog, "source").groupBy(*names).agg(F.count(F.lit(1)).alias("sources"))
+    held = held.withColumn("values", F.count(F.lit(1)).over(Window.partitionBy("sheet", "col", "field"))).filter("values > 1")
+    kept = fields(merged).select(*[F.col(n).alias(f"kept_{n}") for n in names], F.lit(True).alias("kept"))
+    same = [F.col(n).eqNullSafe(F.col(f"kept_{n}")) for n in names]
+    return held.join(kept, same, "left").select(*names, "sources", F.coalesce("kept", F.lit(False)).alias("wins"))

@@ -11,7 +11,11 @@ from graphmill.operators import views as v
 from graphmill.operators.closure import concept_ancestors as closure_of_concepts
 from graphmill.operators.profile import approx_distinct_values_per_property as profile_properties
 from graphmill.operators.profile import approx_subjects_per_class as profile_classes
+from graphmill.operators.subjects import graph_to_records as records_of_graphs
+from graphmill.operators.tables import tables_to_triples
+from graphmill.operators.validation import validate_graph as validate
 from graphmill.plans.inputs import graph_dataset, graph_triples, shape_catalog
+from graphmill.session import cut_lineage, read_table
 from graphmill.terms import RDF_TYPE
 
 ERF = "https://vocab.example.org/erfgoed#"
@@ -152,3 +156,20 @@ def language_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def isolated_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subjects of the dataset that link to no other node and that no other node links to."""
     return g.isolated_subjects(graph_dataset(spark, base_dir))
+
+
+def validate_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What breaks the template's rules once all contributors' newest graphs are one dataset."""
+    return validate(cut_lineage(graph_dataset(spark, base_dir)), shape_catalog(spark, base_dir))
+
+
+def graph_to_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each contributor's newest published graph as records in the template's sheets and columns, to correct and resubmit."""
+    return records_of_graphs(graph_triples(spark, base_dir), shape_catalog(spark, base_dir))
+
+
+def tables_to_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customers, suppliers, parts and orders of a trade database, with their countries and regions, as one graph."""
+    tables = {t: read_table(spark, base_dir, t) for t in ("region", "nation", "customer", "supplier", "part", "orders")}
+    links = {"n_regionkey": "region", "c_nationkey": "nation", "s_nationkey": "nation", "o_custkey": "customer"}
+    return tables_to_triples(tables, links)

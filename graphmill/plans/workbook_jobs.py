@@ -11,6 +11,7 @@ from graphmill.functions.iris import to_iri
 from graphmill.functions.names import clean_name
 from graphmill.operators import checks as ck
 from graphmill.operators.catalog import catalog_documents, enrich_catalogs as enrich, merge_catalogs
+from graphmill.operators.catalog import vocabulary_conflicts as conflicting_definitions
 from graphmill.operators.graph import diff_graphs, gap_usage
 from graphmill.operators.mapping import GRAPH_COLUMNS, strict_graph, workbooks_to_graph as map_sources
 from graphmill.operators.records import field_cells, write_records
@@ -187,6 +188,12 @@ def merge_source_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged.select(*CATALOG_COLUMNS, "first_source")
 
 
+def vocabulary_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheets and columns that contributors define differently, and which definition the merged catalog keeps."""
+    catalog = cut_lineage(enriched_catalogs(spark, base_dir))
+    return conflicting_definitions(catalog, merge_catalogs(catalog))
+
+
 def workbooks_to_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each contributor's newest workbook mapped with its own enriched catalog, written as Turtle."""
     out = output_dir(spark, "graphs")
