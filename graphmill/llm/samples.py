@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STEPS = 1 << 30
 
 
+def draw(key: str) -> Column:
+    """A number from 0 to below 1 that depends on the key alone."""
+    return F.pmod(F.xxhash64(key, F.lit(17)), F.lit(_STEPS)) / _STEPS
+
+
 def sample_per_class(
     docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int, max_chars: int
 ) -> DataFrame:
@@ -19,8 +24,7 @@ def sample_per_class(
     usable = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).filter("key is not null and label is not null")
     sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     share = F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("n"))
-    drawn = F.pmod(F.xxhash64("key", F.lit(17)), F.lit(_STEPS)) < share * _STEPS
     # One row for each label, and then about per_class rows for each: both are small whatever the input.
-    taken = usable.join(F.broadcast(sizes), "label").filter(drawn).select("key", "label", (1.0 / share).alias("weight"))
+    taken = usable.join(F.broadcast(sizes), "label").filter(draw("key") < share).select("key", "label", (1.0 / share).alias("weight"))
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     return texts.join(F.broadcast(taken), "key").filter(F.length("text") <= max_chars).select("key", "text", "label", "weight")
