@@ -32,6 +32,8 @@ STEM = 4
 # many standard errors. The rest would only let the model learn its sample by heart.
 MIN_DOCS = 4
 MIN_DIFFERENCE = 4.0
+# Fitting ends when a step moves the intercept and every weight by less than this.
+SETTLED = 5e-3
 # A sentence is reported from this probability.
 OFFENDING = 0.3
 # Words remembered by one Python worker.
@@ -171,13 +173,13 @@ def _sample_bags(labelled: DataFrame, chosen: dict[str, int], shares: dict[int,
     )
 
 
-def fit_toxicity(names: list[str], bags: Bags, rounds: int = 60) -> ToxicityModel:
-    """Full-batch gradient steps with per-weight scaling on the noisy-or likelihood."""
+def fit_toxicity(names: list[str], bags: Bags, longest: int = 5000) -> ToxicityModel:
+    """Full-batch gradient steps with per-weight scaling on the noisy-or likelihood, until they settle."""
     f, s, d, labels = bags.feature, bags.sentence, bags.doc, bags.labels
     weights = bags.weights / bags.weights.mean()
     w, b = np.zeros(len(names)), -5.0
     w_seen, b_seen = np.full(len(w), 1e-8), 1e-8
-    for _ in range(rounds):
+    for _ in range(longest):
         z = b + np.bincount(s, weights=w[f], minlength=len(d))
         signs = z >= b  # other sentences have no sign of toxicity
         least = np.logaddexp(0, b)
@@ -193,6 +195,8 @@ def fit_toxicity(names: list[str], bags: Bags, rounds: int = 60) -> ToxicityMode
         b_seen += b_slope**2
         b_moved = 0.3 * b_slope / np.sqrt(b_seen)
         b -= b_moved
+        if max(abs(b_moved), np.abs(w_moved).max(initial=0)) < SETTLED:
+            break
     words = {n: float(x) for n, x in zip(names, w) if not n.endswith("*")}
     stems = {n[:-1]: float(x) for n, x in zip(names, w) if n.endswith("*")}
     return ToxicityModel(words, stems, float(b))
