@@ -28,7 +28,6 @@ from graphmill.llm.samples import sample_per_class
 UNKNOWN = "und"
 LONGEST = 5
 DOCS_PER_LANGUAGE = 2000
-MAX_CHARS = 20_000
 MAX_PIECES = 400_000
 # Words remembered by one Python worker, besides those of the model.
 REMEMBERED = 300_000
@@ -66,7 +65,7 @@ def learn_languages(
     Rows without a text or language are skipped. Without any usable row, every prediction is `und`.
     """
     labels = docs.filter(F.col(text).isNotNull())
-    sample = sample_per_class(docs, labels, key, text, lang, docs_per_language, MAX_CHARS)
+    sample = sample_per_class(docs, labels, key, text, lang, docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

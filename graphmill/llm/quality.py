@@ -27,7 +27,6 @@ ROW_BITS = 14
 WIDTH = 32
 NONZERO = 4
 DOCS_PER_CLASS = 6000
-MAX_CHARS = 50_000
 
 
 def index_slots() -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +138,7 @@ def learn_quality(
     docs_per_class: int = DOCS_PER_CLASS,
 ) -> Network:
     """Fit the network to about `docs_per_class` labelled documents of each class, weighted back to their shares."""
-    sample = sample_per_class(docs, labels, key, text, label, docs_per_class, MAX_CHARS)
+    sample = sample_per_class(docs, labels, key, text, label, docs_per_class)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pooled(column: pa.Array) -> list[pa.Array]:

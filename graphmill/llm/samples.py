@@ -13,13 +13,11 @@ def draw(key: str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(17)), F.lit(_STEPS)) / _STEPS
 
 
-def sample_per_class(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int, max_chars: int
-) -> DataFrame:
+def sample_per_class(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> DataFrame:
     """(key, text, label, weight) of about `per_class` documents of each label; `weight` is how many each stands for.
 
     The rows to take are picked among the labels alone, by a hash of the key, so reruns take the same ones and only their
-    texts are read on. Rows without a label and texts of over `max_chars` characters are not used for fitting.
+    texts are read on, whole. Rows without a label are not used for fitting.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).filter("key is not null and label is not null")
     sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
@@ -27,4 +25,4 @@ def sample_per_class(
     # One row for each label, and then about per_class rows for each: both are small whatever the input.
     taken = usable.join(F.broadcast(sizes), "label").filter(draw("key") < share).select("key", "label", (1.0 / share).alias("weight"))
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    return texts.join(F.broadcast(taken), "key").filter(F.length("text") <= max_chars).select("key", "text", "label", "weight")
+    return texts.join(F.broadcast(taken), "key").select("key", "text", "label", "weight")
