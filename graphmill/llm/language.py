@@ -28,7 +28,6 @@ from graphmill.llm.samples import sample_per_class
 UNKNOWN = "und"
 LONGEST = 5
 DOCS_PER_LANGUAGE = 2000
-MAX_PIECES = 400_000
 # Words remembered by one Python worker, besides those of the model.
 REMEMBERED = 300_000
 
@@ -58,9 +57,8 @@ def learn_languages(
     text: str = "text",
     lang: str = "lang",
     docs_per_language: int = DOCS_PER_LANGUAGE,
-    max_pieces: int = MAX_PIECES,
 ) -> LanguageModel:
-    """Learn from about `docs_per_language` texts of each language; keep the `max_pieces` commonest pieces.
+    """Learn from about `docs_per_language` texts of each language all pieces that occur there more than once.
 
     Rows without a text or language are skipped. Without any usable row, every prediction is `und`.
     """
@@ -88,8 +86,7 @@ def learn_languages(
 
     counted = sample.select("text", "label").mapInArrow(count, "lang string, is_word boolean, piece string, n long")
     counted = counted.groupBy("lang", "is_word", "piece").agg(F.sum("n").alias("n"))
-    kept = counted.filter(F.col("n") > 1).orderBy(F.desc("n"), "lang", "is_word", "piece").limit(max_pieces)
-    return _model(kept.toPandas())
+    return _model(counted.filter(F.col("n") > 1).orderBy("lang", "is_word", "piece").toPandas())
 
 
 def _model(counts) -> LanguageModel:
