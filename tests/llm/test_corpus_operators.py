@@ -147,3 +147,22 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert not {(3, 0), (4, 0)} & set(got)
     assert decontamination.find_leaks(table.limit(0), benchmark).count() == 0
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
+
+
+def _leaks(spark, items, docs):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    return {(r["doc_id"], r["item_id"]): r["exact"] for r in decontamination.find_leaks(table, benchmark).collect()}
+
+
+def test_leaks_with_names_that_open_sentences_and_values_of_several_parts(spark):
+    # Made-up questions.
+    items = [
+        "Tom has 12 apples. Tom gives 5 away. How many has Tom?",
+        "a train to Paris carries 900 people and then leaves Paris with 900 fewer people than before",
+    ]
+    docs = [
+        items[0].replace("Tom", "Ann"), "Well. " + items[0].replace("Tom", "Ann").replace("12", "2.5"),
+        items[1].replace("Paris", "New York").replace("900", "1,500"), items[1].replace("Paris", "New York", 1),
+    ]
+    assert _leaks(spark, items, docs) == {(0, 0): False, (1, 0): False, (2, 1): False}
