@@ -4,6 +4,7 @@ Texts become templates first: numbers, names (words with a capital) and units ar
 type, and other words count without case and punctuation. A value of several parts, such as 1,500 or New York, takes one
 placeholder. Whether a word with a capital that begins a sentence is a name can't be told from the word, so there are
 three templates: none of them is, those are that have a capital inside a sentence of the text too, and all are.
+Characters of scripts without spaces count as words.
 
 Windows of eight template words are then matched by hash. Matches that lie at one distance from each other are one
 copy of the item, and a copy only counts if its slots are filled consistently: wherever the item repeats a value, the
@@ -11,7 +12,9 @@ document repeats its own.
 
 A document leaks an item if its copies cover at least half of the item's windows in one template. Items of five to seven
 words have one window, the whole item. Windows with fewer than five plain words (all of them, in a short item) say too
-little to prove a leak, and are not matched. Null and empty texts have no windows.
+little to prove a leak with other values. Items that have no window for this reason, or because they are shorter, are
+found as exact copies of all their words; those of under five words only where they stand as a sentence or line of their
+own, since running text holds such words by chance. Null and empty texts have no windows.
 """
 
 from __future__ import annotations
@@ -20,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmill.llm.fixed_arrays import combine
-from graphmill.llm.word_hashes import Words, hash_windows, hash_words, mix, text_pieces
+from graphmill.llm.word_hashes import Words, hash_windows, hash_words, mix, text_buffers, text_pieces
 
 WINDOW = 8
 SHORTEST = 5
@@ -51,9 +55,20 @@ TEMPLATES = (0, 1, 2)
 # Exact copies: of a short item as a sentence of its own, and of others anywhere.
 SENTENCE, ANYWHERE = 3, 4
 
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _SCHEMA = "id long, way int, position long, size int, window long, slots array<long>"
 
 
+def _spaced(column: pa.Array) -> pa.Array:
+    """The texts with spaces around each character of scripts that have none between words."""
+    offsets, data = text_buffers(column)
+    data = data[int(offsets[0]) : int(offsets[-1])]
+    if not ((data >= 0xE3) | (data == 0xE0) | (data == 0xE1)).any():  # the first bytes of these characters
+        return column
+    column = pc.replace_substring_regex(column, r"[。｡！？]", ". ")
+    return pc.replace_substring_regex(pc.replace_substring_regex(column, r"[、，；：（）「」『』《》・\x{3000}]", " "), _UNSPACED, r" \1 ")
+
+
 def _openings(words: Words) -> np.ndarray:
     """Which words begin a text or sentence."""
     closes = np.isin(words.data, np.frombuffer(b".!?\n:", dtype=np.uint8))
@@ -129,13 +144,36 @@ def template_windows(rows: DataFrame, key: str, text: str, sizes: dict[int, list
                 slots = np.where(slot[inside], values[inside], np.uint64(0)).view(np.int64)
                 yield rows_of(ids, template, way, size, window, at, slots)
 
+    def copies(ids: np.ndarray, words: Words, opens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        count = np.diff(words.first)
+        if shared is None:  # two windows that meet or overlap are the whole item
+            wanted = {SENTENCE: set(count[(count > 0) & (count < SHORTEST)].tolist())}
+            wanted[ANYWHERE] = {1 << (n.bit_length() - 1) for n in set(count[count >= SHORTEST].tolist())}
+        else:
+            wanted = sizes
+        closes = np.append(opens, True)  # whether a sentence ends before this word
+        for way in (SENTENCE, ANYWHERE):
+            for size in sorted(wanted.get(way, [])):
+                window, whole = hash_windows(words, size)
+                at = np.flatnonzero(whole)
+                if shared is None:
+                    owner = words.text_of_word()[at]
+                    n, place = count[owner], at - words.first[owner]
+                    fits = n == size if way == SENTENCE else (n >= max(size, SHORTEST)) & (n < 2 * size)
+                    at = at[fits & ((place == 0) | (place == n - size))]
+                elif way == SENTENCE:
+                    at = at[opens[at] & closes[at + size]]
+                at = listed(window, at)
+                yield rows_of(ids, words, way, size, window, at, np.zeros((len(at), 0), dtype=np.int64))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for a, b in text_pieces(batch.column(1)):
-                words = hash_words(batch.column(1).slice(a, b - a), lower=True, signs=False)
+                words = hash_words(_spaced(batch.column(1).slice(a, b - a)), lower=True, signs=False)
                 opens = _openings(words)
                 yield from templates(ids[a:b], words, opens)
+                yield from copies(ids[a:b], words, opens)
 
     return rows.select(F.col(key).cast("long"), text).filter(F.col(key).isNotNull()).mapInArrow(run, _SCHEMA)
 

@@ -166,3 +166,11 @@ def test_leaks_with_names_that_open_sentences_and_values_of_several_parts(spark)
         items[1].replace("Paris", "New York").replace("900", "1,500"), items[1].replace("Paris", "New York", 1),
     ]
     assert _leaks(spark, items, docs) == {(0, 0): False, (1, 0): False, (2, 1): False}
+
+
+def test_leaks_of_items_without_a_template_window(spark):
+    # Made-up questions: few plain words, few words, and no spaces.
+    items = ["Solve 12 x + 7 y = 31, 5 x - 2 y = 4", "What is pi?", "小明有十二个苹果，他给了小红五个，还剩几个？", "圆周率？"]
+    docs = [f"Once more: {items[0]} and so on", "Solve 12 x + 7 y = 31, 5 x - 2 y = 5", f"Tell me. {items[1]} A number.",
+            "they know what is pi and what is not", f"问题如下{items[2]}请回答", f"请回答。{items[3]}", "and nothing else"]
+    assert _leaks(spark, items, docs) == {(0, 0): True, (2, 1): True, (4, 2): True, (5, 3): True}
