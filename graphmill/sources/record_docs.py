@@ -4,16 +4,17 @@ A record maps each field to its list of values; values that are plain decimal in
 words true and false are written as JSON numbers and booleans, as a spreadsheet reader produces
 them. Documents are written as sorted lines (opening brace, one line per sheet header and per
 record, closing brackets), so no record list is ever gathered into one row; each source's
-document is streamed out by the task holding that source. Reading parses each document with
-`from_json`, whose string fields take numbers and booleans as their text.
+document is streamed out by the task holding that source. Reading takes these lines in splits, so a
+document may be of any size, and parses each record with `from_json`, whose string fields take
+numbers and booleans as their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DOC_SCHEMA = "map<string, array<map<string, array<string>>>>"
+RECORD_SCHEMA = "map<string, array<string>>"
 
 
 def _json_string(c: Column) -> Column:
@@ -77,12 +78,29 @@ def write_record_documents(records: DataFrame, path: str) -> str:
     return path
 
 
-def read_record_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(source, sheet, pos, fields) of every record of every document under `path`."""
-    files = spark.read.schema("value string, source string").text(path, wholetext=True)
-    docs = files.select("source", F.from_json("value", DOC_SCHEMA).alias("doc"))
-    sheets = docs.select("source", F.explode("doc").alias("sheet", "recs"))
-    return sheets.select("source", "sheet", F.posexplode("recs").alias("pos", "fields")).select(
-        "source", "sheet", F.col("pos").cast("long").alias("pos"), "fields"
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(source, line, value): the lines of all documents with their numbers, counted in each split and added up."""
+    lines = spark.read.schema("value string, source string").text(path, lineSep="\n").select(
+        "source", "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
     )
+    splits = lines.groupBy("source", "file", "split").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("source").orderBy("file", "split")) - F.col("n")
+    splits = splits.select("file", "split", (before - F.col("first_id")).alias("shift"))
+    return lines.join(F.broadcast(splits), ["file", "split"]).select("source", (F.col("id") + F.col("shift")).alias("line"), "value")
+
 
+def read_record_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(source, sheet, pos, fields) of every record of every document that write_record_documents wrote under `path`."""
+    lines = _numbered_lines(spark, path)
+    name = F.regexp_extract("value", r'^,?(".*"):\[$', 1)
+    sheets = lines.filter(name != "").groupBy("source").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("line").alias("line"), F.from_json(F.concat(F.lit("["), name, F.lit("]")), "array<string>")[0].alias("sheet")
+    ))).alias("sheets"))
+    records = lines.filter(F.col("value").startswith(",{") | (F.col("value").startswith("{") & (F.length("value") > 1)))
+    # One row for each source, with one entry for each of its sheets.
+    sheet = F.element_at(F.filter("sheets", lambda s: s["line"] < F.col("line")), -1)
+    return records.join(F.broadcast(sheets), "source").withColumn("sheet", sheet).select(
+        "source", "sheet.sheet", (F.col("line") - F.col("sheet.line") - 1).alias("pos"),
+        F.from_json(F.regexp_replace("value", "^,", ""), RECORD_SCHEMA).alias("fields"),
+    )

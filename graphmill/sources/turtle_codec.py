@@ -41,13 +41,14 @@ _BNODE_LABEL = re.compile(r"_:([A-Za-z0-9_\u00C0-\uFFFF](?:[A-Za-z0-9_\-.\u00B7\
 
 
 class _Parser:
-    def __init__(self, text: str, bnode_prefix: str):
+    def __init__(self, text: str, bnode_prefix: str, keep_labels: bool):
         self.text = text
         self.i = 0
         self.prefixes: dict[str, str] = {}
         self.base = ""
         self.out: list[tuple] = []
         self.bnode_prefix = bnode_prefix
+        self.keep_labels = keep_labels
         self.bnode_count = 0
         self.labels: dict[str, str] = {}
 
@@ -215,7 +216,7 @@ class _Parser:
             self.i = m.end()
             label = m.group(1)
             if label not in self.labels:
-                self.labels[label] = self.new_bnode()
+                self.labels[label] = f"_:{self.bnode_prefix}{label}" if self.keep_labels else self.new_bnode()
             return self.labels[label], "bnode"
         if self.peek("["):
             self.i += 1
@@ -322,10 +323,11 @@ class _Parser:
         return self.out
 
 
-def parse_turtle(text: str, bnode_prefix: str = "") -> list[tuple]:
+def parse_turtle(text: str, bnode_prefix: str = "", keep_labels: bool = False) -> list[tuple]:
     """Decode one Turtle document into (s, p, o, o_kind, datatype, lang) tuples in file order.
 
-    Blank nodes get labels `_:<bnode_prefix>b<n>`, unique within the document. Raises
-    TurtleError with the line and column of the first syntax error.
+    Blank nodes get labels `_:<bnode_prefix>b<n>`, unique within the document. With
+    `keep_labels`, labelled ones get `_:<bnode_prefix><label>`, so parts of a document can be decoded
+    apart. Raises TurtleError with the line and column of the first syntax error.
     """
-    return _Parser(text, bnode_prefix).parse()
+    return _Parser(text, bnode_prefix, keep_labels).parse()

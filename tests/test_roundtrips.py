@@ -74,6 +74,30 @@ def test_record_documents_keep_exact_text(spark):
     assert back == {r[0]: values for r in rows}
 
 
+def test_one_large_source_is_read_in_splits(spark):
+    # Made-up statements and records of one source, in a file of many splits.
+    triples = spark.range(3000).selectExpr(
+        "'a' source", "if(id % 2 = 0, concat('_:', id), concat('http://ex.org/', id)) s", "'http://ex.org/p' p", "concat('_:', id div 4 * 4) o",
+        "'bnode' o_kind", "cast(null as string) datatype", "cast(null as string) lang",
+    )
+    recs = spark.range(3000).selectExpr("'a' source", "concat('S', id % 3) sheet", "id row_no", "map('f', array(concat('v', id))) fields")
+    folder = tempfile.mkdtemp(prefix="graphmill-splits-")
+    write_turtle(triples, f"{folder}/turtle")
+    write_record_documents(recs, f"{folder}/docs")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        graph = read_turtle_folder(spark, f"{folder}/turtle")
+        assert graph.rdd.getNumPartitions() > 5
+        rows = graph.collect()
+        got = read_record_documents(spark, f"{folder}/docs").selectExpr("sheet", "pos", "fields['f'][0] f").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3000 and not any(r["error"] for r in rows)
+    assert len({r["o"] for r in rows}) == 750 and {r["o"] for r in rows} <= {r["s"] for r in rows}
+    assert sorted(map(tuple, got)) == sorted((f"S{i % 3}", i // 3, f"v{i}") for i in range(3000))
+
+
 def test_records_json_round_trip(spark, data_root):
     recs = records(spark, os.path.join(data_root, "odd"))
     path = os.path.join(tempfile.mkdtemp(prefix="graphmill-json-"), "records")
