@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphmill.llm import bpe, decontamination, exact_search, language, near_duplicates, pseudonyms, quality, repeated_passages, shuffle_shards, toxicity
-from graphmill.session import read_table
+from graphmill.llm import (
+    bpe, decontamination, exact_search, filter_audit, language, near_duplicates, pseudonyms, quality, ranked_search,
+    repeated_passages, shuffle_shards, toxicity, warc,
+)
+from graphmill.session import output_dir, read_table
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -105,3 +111,24 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near duplicates of every document: five-word shingles, similarity of 0.75 or more."""
     return near_duplicates.find_classes(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, at every step of every order."""
+    return filter_audit.audit_filters(spark, os.path.join(base_dir, "documents.parquet"), read_table(spark, base_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones once, and return what their records say when read back."""
+    pages = read_table(spark, base_dir, "pages").select(F.col("page_id").alias("key"), "url", F.col("html").alias("payload"))
+    folder = output_dir(spark, "warc")
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = warc.write_archives(warc.mark_revisits(pages), folder, now)
+    return warc.read_records(index, folder).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranked_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), 10)
