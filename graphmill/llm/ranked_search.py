@@ -180,8 +180,10 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
     def search() -> None:
         named = spark.createDataFrame(numbers, f"query int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        best = _search(docs.select("doc_id", "text"), queries, k)
-        found.append(best.join(F.broadcast(named), "query").select("item_id", "query", "doc_id", "score"))
+        # Spark keeps the first k rows of every query before it shuffles them.
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+        best = _search(docs.select("doc_id", "text"), queries, k).withColumn("rank", rank).filter(F.col("rank") <= k)
+        found.append(best.join(F.broadcast(named), "query").select("item_id", "rank", "doc_id", "score"))
 
     for item_id, texts in items.groupBy("item_id").agg(F.collect_list("text")).toLocalIterator():
         terms = {t for text in texts for t in terms_of(text)}
@@ -198,6 +200,4 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     best = found[0]
     for more in found[1:]:
         best = best.union(more)
-    # Spark keeps the first k rows of every item before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
+    return best

@@ -31,6 +31,7 @@ ARCHIVE_BYTES = 1 << 30
 GAP_BYTES = 64 << 10
 RANGE_BYTES = 4 << 20
 ROWS_AT_ONCE = 256
+TASK_BYTES = 64 << 20
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "key long, url string, digest string, record_type string, archive string, offset long, length long"
@@ -169,5 +170,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if source is not None:
             source.close()
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
-    return places.mapInArrow(read, RECORDS)
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    # Tasks are dealt by the bytes they will read: the places themselves are far too small for Spark to tell.
+    tasks = max(-(-size // TASK_BYTES), int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
+    return places.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
