@@ -9,6 +9,7 @@ from graphmill.operators import graph as g
 from graphmill.operators import patterns as pt
 from graphmill.operators import views as v
 from graphmill.operators.closure import concept_ancestors as closure_of_concepts
+from graphmill.operators.linkage import match_entities
 from graphmill.operators.profile import approx_distinct_values_per_property as profile_properties
 from graphmill.operators.profile import approx_subjects_per_class as profile_classes
 from graphmill.operators.subjects import graph_to_records as records_of_graphs
@@ -173,3 +174,8 @@ def tables_to_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {t: read_table(spark, base_dir, t) for t in ("region", "nation", "customer", "supplier", "part", "orders")}
     links = {"n_regionkey": "region", "c_nationkey": "nation", "s_nationkey": "nation", "o_custkey": "customer"}
     return tables_to_triples(tables, links)
+
+
+def match_duplicate_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Makers, objects and other entities that contributors describe under different keys, grouped by what they mean."""
+    return match_entities(graph_dataset(spark, base_dir))

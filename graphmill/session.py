@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.graphmill.outputDir"
+STATE_DIR_CONF = "spark.graphmill.stateDir"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -42,6 +43,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, job, uuid.uuid4().hex[:12])
 
 
+def state_dir(spark: SparkSession, job: str) -> str:
+    """The folder in which a job keeps what its next run goes on with.
+
+    It lies under spark.graphmill.stateDir. Without the setting, every run starts anew in a folder of its own.
+    """
+    root = spark.conf.get(STATE_DIR_CONF, None)
+    return os.path.join(root, job) if root else output_dir(spark, job)
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write a result as Parquet under `path` and return the written table.
 
