@@ -15,6 +15,7 @@ from graphmill.operators.catalog import vocabulary_conflicts as conflicting_defi
 from graphmill.operators.graph import diff_graphs, gap_usage
 from graphmill.operators.mapping import GRAPH_COLUMNS, strict_graph, workbooks_to_graph as map_sources
 from graphmill.operators.records import field_cells, write_records
+from graphmill.operators.references import suggest_fixes, undeclared_links
 from graphmill.operators.shapes import CATALOG_COLUMNS
 from graphmill.operators.views import entity_view
 from graphmill.operators.vocabulary import extract_custom_vocabulary as custom_vocabulary
@@ -141,6 +142,19 @@ def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
     return ck.check_references(records(spark, base_dir), shape_catalog(spark, base_dir))
 
 
+def suggest_reference_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The existing keys that broken foreign-key values most likely meant."""
+    found = cut_lineage(records(spark, base_dir))
+    broken = ck.check_references(found, shape_catalog(spark, base_dir))
+    keys = found.select(F.col("sheet").alias("fk_sheet"), F.explode(ck.record_codes(found)).alias("key"))
+    return suggest_fixes(broken, keys)
+
+
+def find_undeclared_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that are published as plain values though they hold keys of some sheet."""
+    return undeclared_links(records(spark, base_dir), enriched_catalogs(spark, base_dir))
+
+
 def orphan_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the newest workbooks that no other record links to and that link to none."""
     return ck.orphan_records(records(spark, base_dir), shape_catalog(spark, base_dir))
