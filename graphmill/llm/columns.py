@@ -1,11 +1,12 @@
-"""Run a function over one text column in Arrow batches and add its results as columns."""
+"""Run a function over one column in Arrow batches and add its results as columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -14,20 +15,17 @@ def add_columns(
 ) -> DataFrame:
     """`df` with the columns of `schema` added, made by `compute` from batches of `column`.
 
-    A column of `df` that has the name of a new one (in any case) is replaced by it. `compute` gets a
-    string array, nulls included, and returns one array per new column.
+    A column of `df` that has the name of a new one (in any case) is replaced by it. `compute` gets an array, nulls
+    included, and returns one array per new column. Only `column` is sent to Python; all others stay with Spark.
     """
     added = StructType.fromDDL(schema)
     names = {f.name.lower() for f in added}
-    keep = [f for f in df.schema if f.name.lower() not in names]
-    out = StructType([*keep, *added])
-    kept = [f.name for f in keep]
-    source = df.schema.names.index(column)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = compute(batch.column(source))
-            old = [batch.column(batch.schema.get_field_index(n)) for n in kept]
-            yield pa.RecordBatch.from_arrays([*old, *made], names=out.names)
-
-    return df.mapInArrow(run, out)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(compute(values), names=added.names)
+
+    # Spark may otherwise run the function once for each use of a result.
+    made = F.arrow_udf(run, added).asNondeterministic()
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), made(F.col(f"`{column}`")).alias("made"))
+    kept = [F.col(f"row.`{c}`") for c in df.columns if c.lower() not in names]
+    return packed.select(*kept, *[F.col(f"made.`{c}`") for c in added.names])

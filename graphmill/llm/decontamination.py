@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also with other numbers, names or units in them.
 
-Texts become templates first: numbers, names (words with a capital) and units are replaced by a placeholder of their
-type, and other words count without case and punctuation. A value of several parts, such as 1,500 or New York, takes one
+Texts become templates first: numbers, names (words with a capital) and units behind a number are replaced by a placeholder of
+their type, and other words count without case and punctuation. A value of several parts, such as 1,500 or New York, takes one
 placeholder. Whether a word with a capital that begins a sentence is a name can't be told from the word, so there are
 three templates: none of them is, those are that have a capital inside a sentence of the text too, and all are.
 Characters of scripts without spaces count as words.
@@ -55,6 +55,7 @@ TEMPLATES = (0, 1, 2)
 # Exact copies: of a short item as a sentence of its own, and of others anywhere.
 SENTENCE, ANYWHERE = 3, 4
 
+_CAPITALS = np.array([chr(i).isupper() for i in range(1 << 16)])
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _SCHEMA = "id long, way int, position long, size int, window long, slots array<long>"
 
@@ -79,15 +80,24 @@ def _openings(words: Words) -> np.ndarray:
     return opens
 
 
+def _first_characters(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The first character of each word as its code point; 0 for those beyond the first 65,536."""
+    a, b, c = (data[np.minimum(start + i, max(len(data) - 1, 0))].astype(np.int64) for i in range(3))
+    two, three = (a & 31) << 6 | b & 63, (a & 15) << 12 | (b & 63) << 6 | c & 63
+    return np.select([a < 0x80, a < 0xE0, a < 0xF0], [a, two, three], 0)
+
+
 def _templates(words: Words, opens: np.ndarray) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
     """For each template its words with placeholders for hashes, the values they had, and which words are placeholders."""
     data, start, end = words.data, words.start, words.end
     first = data[start]
     number = (first >= ord("0")) & (first <= ord("9"))
-    second = data[np.minimum(start + 1, max(len(data) - 1, 0))]
-    capital = (first >= ord("A")) & (first <= ord("Z")) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    unit = np.isin(words.hashes, hash_words(pa.array(UNITS)).hashes)
+    capital = _CAPITALS[_first_characters(data, start)]
     owner = words.text_of_word()
+    unit = np.isin(words.hashes, hash_words(pa.array(UNITS)).hashes)
+    # `in`, `an` and `mes` are units only behind a number.
+    unit[:1] = False
+    unit[1:] &= number[:-1] & (owner[1:] == owner[:-1])
     in_text = mix(words.hashes + owner.astype(np.uint64))
     again = capital & opens
     again[again] = np.isin(in_text[again], in_text[capital & ~opens])

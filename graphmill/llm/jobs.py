@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,11 @@ def private_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key of the pseudonyms: setting spark.graphmill.pseudonymKey. Whoever knows it can undo them."""
-    return spark.conf.get("spark.graphmill.pseudonymKey", "graphmill").encode()
+    """The key of the pseudonyms: setting spark.graphmill.pseudonymKey. Whoever knows it can undo them.
+
+    Without the setting, each run draws a key of its own and forgets it.
+    """
+    return (spark.conf.get("spark.graphmill.pseudonymKey", None) or secrets.token_hex()).encode()
 
 
 def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:

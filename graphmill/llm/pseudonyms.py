@@ -5,8 +5,11 @@ range) and then replaced by another value of the same format: its characters go
 over numbers of just that many forms. That is a permutation, so equal values get equal pseudonyms in every
 document, different values get different ones, and whoever has the key can undo it.
 
-Letters stay letters of the same case, digits stay digits and punctuation stays in place. Card numbers get a valid
-check digit and dates remain dates. The words around a value are not changed. Null texts stay null.
+Letters stay letters of the same case, digits stay digits of their script and punctuation stays in place. Card numbers
+get a valid check digit and dates remain dates. The words around a value are not changed. Null texts stay null.
+
+Long numbers that are no valid card numbers, such as those of books, orders and times, stay, unless a word before them
+says that they are an account's.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ import datetime
 import hashlib
 import hmac
 import re
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +29,6 @@ from graphmill.llm.columns import add_columns
 ROUNDS = 8
 REMEMBERED = 100_000
 
-_FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 _DIGITS = "0123456789"
 _SMALL = "abcdefghijklmnopqrstuvwxyz"
 _ALPHABETS = {c: a for a in (_DIGITS, _SMALL, _SMALL.upper()) for c in a}
@@ -35,6 +38,10 @@ _PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "assigned": r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?[^\s\"']{8,}",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
+    "account": (
+        r"(?i:\b(?:account|acct|konto|kontonummer|cuenta|compte|rekening)\b)(?i:[ .:#-]{1,3}(?:number|no|nr|num|nummer)\b)?"
+        r"[ .:#=-]{1,3}\d(?:[ -]?\d){5,18}(?!\w)"
+    ),
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-]|\.\d)",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
@@ -43,10 +50,21 @@ _PATTERNS = {
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_EACH = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
+# First digits of card numbers, and how many digits such numbers have.
+_ISSUED = re.compile(r"4(?:.{12}|.{15}|.{18})|3[47].{13}|3[0689].{12}|(?:5[0-9]|2[2-7]|35).{14}|6.{15,18}", re.S)
 # Every pattern needs a digit, an @ or an assigned name; texts without any are passed on as they are.
 _HINT = re.compile(r"\d|@|[=:]")
 
 
+def _alphabet(c: str) -> str | None:
+    """The characters that may take the place of `c`: letters A-Z of its case, or digits of its script."""
+    if c in _ALPHABETS or not c.isdecimal():
+        return _ALPHABETS.get(c)
+    zero = ord(c) - unicodedata.decimal(c)
+    return "".join(map(chr, range(zero, zero + 10)))
+
+
 def check_digit(digits: str) -> int:
     """The Luhn digit that completes a number."""
     total = 0
@@ -88,16 +106,16 @@ class Pseudonymizer:
         return int.from_bytes(digest, "big") & mask
 
     def characters(self, value: str, kind: str, undo: bool = False) -> str:
-        """Permute the ASCII letters and digits of a value as one mixed-base number; the rest stays."""
+        """Permute the letters A-Z and the digits of a value as one mixed-base number; the rest stays."""
         number, size = 0, 1
         for c in value:
-            if alphabet := _ALPHABETS.get(c):
+            if alphabet := _alphabet(c):
                 number = number * len(alphabet) + alphabet.index(c)
                 size *= len(alphabet)
         number = self.permute(number, size, kind, undo)
         out = []
         for c in reversed(value):
-            if alphabet := _ALPHABETS.get(c):
+            if alphabet := _alphabet(c):
                 number, at = divmod(number, len(alphabet))
                 c = alphabet[at]
             out.append(c)
@@ -111,20 +129,34 @@ class Pseudonymizer:
         """The text with pseudonyms, and kind and place (in characters) of each value replaced."""
         if not _HINT.search(text):
             return text, []
-        out, found, at = [], [], 0
-        for m in _ANY.finditer(text):
-            kind, value = m.lastgroup, m[0]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            if (kind, value) not in self.known:
-                self.known[kind, value] = self.replace(kind, value)
-            if (new := self.known[kind, value]) is not None:
-                out += [text[at : m.start()], new]
-                found.append((kind, m.start()))
-                at = m.end()
+        out, found, at, start = [], [], 0, 0
+        while m := _ANY.search(text, start):
+            start = m.start() + 1  # what looks like one kind may hold a value of another
+            for kind, value in _readings(text, m):
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+                if (kind, value) not in self.known:
+                    self.known[kind, value] = self.replace(kind, value)
+                if (new := self.known[kind, value]) is not None:
+                    out += [text[at : m.start()], new]
+                    found.append((kind, m.start()))
+                    at = start = m.start() + len(value)
+                    break
         return "".join([*out, text[at:]]), found
 
 
+def _readings(text: str, found: re.Match[str]) -> Iterator[tuple[str, str]]:
+    """Kinds and values that may begin where `found` does: the longest of each kind, and then without its last groups."""
+    for kind, pattern in _EACH.items():
+        if m := pattern.match(text, found.start()):
+            value = m[0]
+            yield kind, value
+            while kind in ("iban", "card") and (cut := max(value.rfind(" "), value.rfind("-"))) > 0:
+                value = value[:cut]
+                if pattern.fullmatch(value):
+                    yield kind, value
+
+
 def _email(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str:
     name, _, host = value.partition("@")
     return f"{p.characters(name, kind, undo)}@{host}"
@@ -135,6 +167,11 @@ def _assigned(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str:
     return m[1] + p.characters(m[2], kind, undo)
 
 
+def _account(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str:
+    name = re.match(r"\D*", value)[0]
+    return name + p.characters(value[len(name) :], kind, undo)
+
+
 def _access_key(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str:
     return value[:4] + p.characters(value[4:], kind, undo)
 
@@ -159,9 +196,12 @@ def _date(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str | None:
             day = datetime.datetime.strptime(value, form).date().toordinal()
         except ValueError:
             continue
-        if _FIRST_DAY <= day <= _LAST_DAY:
-            moved = p.permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, kind, undo)
-            return datetime.date.fromordinal(_FIRST_DAY + moved).strftime(form)
+        year = datetime.date.fromordinal(day).year
+        # Dates of 1900 to 2099 change among each other, and older or later ones within their century.
+        century = (1900, 2099) if 1900 <= year <= 2099 else (max(year // 100 * 100, 1), year // 100 * 100 + 99)
+        first, last = (datetime.date(y, *end).toordinal() for y, end in zip(century, [(1, 1), (12, 31)]))
+        moved = datetime.date.fromordinal(first + p.permute(day - first, last - first + 1, kind, undo))
+        return form.replace("%Y", f"{moved.year:04}").replace("%m", f"{moved.month:02}").replace("%d", f"{moved.day:02}")
     return None
 
 
@@ -182,17 +222,18 @@ def _phone(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str:
     return country + p.characters(value[len(country) :], kind, undo)
 
 
-def _card(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str:
-    digits = re.sub(r"\D", "", value)
-    if int(digits[-1]) != check_digit(digits[:-1]):
-        return p.characters(value, "account", undo)  # a long number all the same, such as an account's
-    body = p.characters(digits[:-1], kind, undo)
+def _card(p: Pseudonymizer, kind: str, value: str, undo: bool) -> str | None:
+    digits = "".join(str(int(c)) for c in value if c.isdecimal())
+    if int(digits[-1]) != check_digit(digits[:-1]) or not _ISSUED.fullmatch(digits):
+        return None
+    # The first two digits tell the issuer, and stay.
+    body = digits[:2] + p.characters(digits[2:-1], f"{kind}{digits[:2]}", undo)
     new = iter(f"{body}{check_digit(body)}")
-    return "".join(next(new) if c.isdigit() else c for c in value)
+    return "".join(_alphabet(c)[int(next(new))] if c.isdecimal() else c for c in value)
 
 
 _KINDS: dict[str, Callable[[Pseudonymizer, str, str, bool], str | None]] = {
-    "email": _email, "assigned": _assigned, "access_key": _access_key, "iban": _iban, "date": _date, "address": _address,
+    "email": _email, "assigned": _assigned, "account": _account, "access_key": _access_key, "iban": _iban, "date": _date, "address": _address,
     "social": _digits, "phone": _phone, "card": _card,
 }
 

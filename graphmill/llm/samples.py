@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 _STEPS = 1 << 30
 
 
-def draw(key: str) -> Column:
-    """A number from 0 to below 1 that depends on the key alone."""
-    return F.pmod(F.xxhash64(key, F.lit(17)), F.lit(_STEPS)) / _STEPS
+def draw(key: str, seed: int = 17) -> Column:
+    """A number from 0 to below 1 that depends on the key and the seed alone."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_STEPS)) / _STEPS
 
 
 def sample_per_class(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> DataFrame:

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmill.llm.columns import add_columns
-from graphmill.llm.samples import draw
+from graphmill.llm.samples import draw, sample_per_class
 
 DOCS_PER_CLASS = 2000
+# Labelled documents of each class whose words are counted to choose the features.
+LABELLED_PER_CLASS = 100_000
 # The sample for fitting also takes so many documents of every feature, or all that it has.
 DOCS_PER_FEATURE = 16
 STEM = 4
@@ -63,21 +65,23 @@ def _features(word: str) -> tuple[str, str]:
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    docs_per_class: int = DOCS_PER_CLASS,
+    docs_per_class: int = DOCS_PER_CLASS, labelled_per_class: int = LABELLED_PER_CLASS,
 ) -> ToxicityModel:
-    """Choose the features by all labelled documents, and fit their weights to a sample of whole documents.
+    """Choose the features by the labelled documents, and fit their weights to a sample of whole documents.
 
+    At most about `labelled_per_class` labels of each class take part, picked by a hash of the key before any text is read.
     The sample has about `docs_per_class` documents of each class and some of every feature, weighted back to their shares.
-    With labels of one class only, or none, nothing tells toxic texts from others, and every score is 0.
+    Labels other than 0 and 1 don't count. With labels of one class only, or none, nothing tells toxic texts from
+    others, and every score is 0.
     """
-    usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("key is not null and label is not null")
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    labelled = texts.join(usable, "key")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    labelled = sample_per_class(docs, labels.filter(F.col(label).isin(0, 1)), key, text, label, labelled_per_class)
+    labelled = labelled.withColumn("label", F.col("label").cast("int"))
+    sizes = {r["label"]: (r["n"], r["weight"]) for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.first("weight").alias("weight")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, {}, 0.0)
-    chosen = _choose_features(labelled, sizes[1], sizes[0])
-    sample = _sample_bags(labelled, chosen, {k: min(1.0, docs_per_class / n) for k, n in sizes.items()})
+    chosen = _choose_features(labelled, sizes[1][0], sizes[0][0])
+    shares = {k: min(1.0, docs_per_class / n) for k, (n, _) in sizes.items()}
+    sample = _sample_bags(labelled, chosen, shares, {k: weight for k, (_, weight) in sizes.items()})
     return fit_toxicity(list(chosen), sample)
 
 
@@ -118,10 +122,11 @@ class Bags:
     weights: np.ndarray
 
 
-def _sample_bags(labelled: DataFrame, chosen: dict[str, int], shares: dict[int, float]) -> Bags:
+def _sample_bags(labelled: DataFrame, chosen: dict[str, int], shares: dict[int, float], stands_for: dict[int, float]) -> Bags:
     """Draw documents by a hash of their key, so reruns take the same ones, and read their features in tasks.
 
-    A document's chance is the share of its class, or higher if it has a feature that few documents have.
+    A document's chance is the share of its class, or higher if it has a feature that few documents have. Each labelled
+    document stands for a number of documents of its class.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(
         {name: (i, min(1.0, DOCS_PER_FEATURE / n)) for i, (name, n) in enumerate(chosen.items())}
@@ -152,12 +157,12 @@ def _sample_bags(labelled: DataFrame, chosen: dict[str, int], shares: dict[int,
                         if f in table:
                             features.append(table[f][0])
                             sentences.append(number)
-                rows.append((place, is_toxic, 1 / chance, features, sentences))
+                rows.append((place, is_toxic, stands_for[is_toxic] / chance, features, sentences))
             columns = list(zip(*rows)) or [()] * 5
             kinds = [pa.float64(), pa.int32(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["place", "label", "weight", "features", "sentences"])
 
-    drawn = labelled.select("text", "label", draw("key").alias("place")).mapInArrow(
+    drawn = labelled.select("text", "label", draw("key", 29).alias("place")).mapInArrow(
         read, "place double, label int, weight double, features array<int>, sentences array<int>"
     )
     taken = drawn.toArrow().sort_by("place")

@@ -174,3 +174,20 @@ def test_leaks_of_items_without_a_template_window(spark):
     docs = [f"Once more: {items[0]} and so on", "Solve 12 x + 7 y = 31, 5 x - 2 y = 5", f"Tell me. {items[1]} A number.",
             "they know what is pi and what is not", f"问题如下{items[2]}请回答", f"请回答。{items[3]}", "and nothing else"]
     assert _leaks(spark, items, docs) == {(0, 0): True, (2, 1): True, (4, 2): True, (5, 3): True}
+
+
+def test_leaks_with_units_and_names_of_other_scripts(spark):
+    # Made-up questions: short words that are units only behind a number, and Russian names.
+    items = [
+        (1, "A train travels 60 miles in an hour and then 30 miles in an hour. How far in 3 hours?"),
+        (2, "У Ивана было 12 яблок, и он отдал Марии 5 яблок. Сколько яблок осталось у Ивана теперь?"),
+    ]
+    docs = [
+        (1, "Homework. A train travels 70 miles in an hour and then 20 miles in an hour. How far in 4 hours? Thanks."),
+        (2, "У Петра было 30 яблок, и он отдал Ольге 7 яблок. Сколько яблок осталось у Петра теперь?"),
+        (3, "A train leaves in an hour and arrives in the evening, many miles from here, in the rain."),
+        (4, "У нас было много яблок, и мы отдали их соседям. Сколько времени прошло с тех пор?"),
+    ]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.find_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2)}
