@@ -7,40 +7,54 @@ and hands it to the next, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphmill.llm import bpe, decontamination, jobs, language, near_duplicates, pseudonyms
 from graphmill.session import output_dir, read_table, written
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns as one, so that none can clash with those that an operator adds."""
+    return F.struct(*docs.columns).alias("row")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null, empty or without a letter), and fill in missing language labels."""
     model = language.learn_languages(docs)
     if not model.languages:  # nothing to learn from, so only the letters count
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify_languages(docs.select(_whole(docs), "text"), model).filter(F.col("lang_pred") != language.UNKNOWN)
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, the one with the smallest doc_id, and one of repeated rows."""
+    """Keep one document of each class of near duplicates, the one with the smallest doc_id, and one of repeated rows.
+
+    Null and empty texts are like no other and stay.
+    """
     classes = near_duplicates.find_classes(docs.select("doc_id", "text"))
     others = classes.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    left = docs.join(others, "doc_id", "left_anti").withColumn("_content", F.xxhash64("text"))
-    return left.dropDuplicates(["doc_id", "_content"]).select(docs.columns)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), _whole(docs))
+    return rows.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "content"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table `benchmark`, also with other numbers, names or units."""
+    """Drop documents that hold an item of the table `benchmark`, also with other numbers, names or units.
+
+    Null and empty texts hold none and stay.
+    """
     leaks = decontamination.find_leaks(docs.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data and secrets."""
-    hidden = pseudonyms.pseudonymize(docs, jobs.pseudonym_key(spark))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Put pseudonyms in place of personal data and secrets. Null texts stay null."""
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("row")
+    hidden = pseudonyms.pseudonymize(docs.select(others, "text"), jobs.pseudonym_key(spark))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return hidden.select("row.*", "text", length).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
