@@ -24,26 +24,26 @@ QUERIES_AT_ONCE = 64
 def whole_number_vectors(rows: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
     """(id, vector) with every component x as floor(scale * x), computed in double precision.
 
-    Rows whose vector is null or holds a null, NaN or infinite component are left out.
+    Rows without a key, and those whose vector is null or holds a null, NaN or infinite component, are left out.
     """
     x = F.col("vector")
     usable = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     doubles = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    return doubles.filter(usable).select("id", F.transform("vector", lambda v: F.floor(v * scale).cast("long")).alias("vector"))
+    return doubles.filter(usable & F.col("id").isNotNull()).select("id", F.transform("vector", lambda v: F.floor(v * scale).cast("long")).alias("vector"))
 
 
 def _pack(rows: DataFrame, blocks: int, name: str) -> DataFrame:
     """One row per block: ids, lengths and components of its vectors."""
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("id")
+        table = table.combine_chunks().sort_by([("id", "ascending"), ("copy", "ascending")])
         lists = table.column("vector").combine_chunks()
-        parts = [table.column("id").to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy()]
+        parts = [table.column("id").to_numpy(), table.column("copy").to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy()]
         data = [pa.array([p.tobytes()], pa.binary()) for p in parts]
-        return pa.Table.from_arrays([table.column(name)[:1], *data], names=[name, "ids", "sizes", "values"])
+        return pa.Table.from_arrays([table.column(name)[:1], *data], names=[name, "ids", "copies", "sizes", "values"])
 
     dealt = rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    return dealt.groupBy(name).applyInArrow(pack, f"{name} int, ids binary, sizes binary, values binary")
+    return dealt.groupBy(name).applyInArrow(pack, f"{name} int, ids binary, copies binary, sizes binary, values binary")
 
 
 def postings(sizes: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -85,48 +85,53 @@ def scores(queries: list[np.ndarray], lists: list[tuple[np.ndarray, np.ndarray]]
 def top_k(vectors: DataFrame, is_query: Column, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each query row of `vectors` (id, vector) its `k` best other rows: query_id, rank, id, score.
 
-    Ties go to the smaller id. A query with fewer than k other rows gets all of them. Rows that share an id
-    never answer each other. The number of blocks follows the number of rows.
+    Ties go to the smaller id. A query with fewer than k other rows gets all of them. Rows that share an id are rows of their
+    own: each is ranked by itself, and the others answer it. The number of blocks follows the number of rows.
     """
+    # Tells rows with one id apart, in the same way each time.
+    vectors = vectors.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("vector")).cast("long"))
     rows, queries = vectors.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1))).first()
     blocks, query_blocks = max(1, -(-rows // block_rows)), max(1, -(-queries // block_rows))
     data = _pack(vectors, blocks, "block")
     asked = _pack(vectors.filter(is_query), query_blocks, "query_block").select(
-        "query_block", F.col("ids").alias("q_ids"), F.col("sizes").alias("q_sizes"), F.col("values").alias("q_values"),
+        "query_block", F.col("ids").alias("q_ids"), F.col("copies").alias("q_copies"), F.col("sizes").alias("q_sizes"), F.col("values").alias("q_values"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, sizes, values, q_ids, q_sizes, q_values = (
-                    np.frombuffer(row[n], dtype=np.int64) for n in ("ids", "sizes", "values", "q_ids", "q_sizes", "q_values")
+                ids, copies, sizes, values, q_ids, q_copies, q_sizes, q_values = (
+                    np.frombuffer(row[n], dtype=np.int64)
+                    for n in ("ids", "copies", "sizes", "values", "q_ids", "q_copies", "q_sizes", "q_values")
                 )
                 lists, each = postings(sizes, values), np.split(q_values, np.cumsum(q_sizes)[:-1])
                 kind = exact_type(values, q_values, len(lists))
                 for at in range(0, len(q_ids), QUERIES_AT_ONCE):
                     part = slice(at, at + QUERIES_AT_ONCE)
-                    yield _best(q_ids[part], ids, scores(each[part], lists, len(ids), kind), k)
+                    yield _best(q_ids[part], q_copies[part], ids, copies, scores(each[part], lists, len(ids), kind), k)
 
     # Blocks are small but costly to search, so they are dealt over many tasks by number, not by size.
     tasks = min(blocks * query_blocks, 16 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     work = data.join(asked, "block").repartition(tasks, "block", "query_block")
-    found = work.mapInArrow(search, "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = work.mapInArrow(search, "query_id long, copy long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def _best(q_ids: np.ndarray, ids: np.ndarray, total: np.ndarray, k: int) -> pa.RecordBatch:
+def _best(
+    q_ids: np.ndarray, q_copies: np.ndarray, ids: np.ndarray, copies: np.ndarray, total: np.ndarray, k: int
+) -> pa.RecordBatch:
     """The k best of a block for each query. `ids` ascend, so a stable order leaves ties to the smaller id."""
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for q, row in zip(q_ids, total):
-        others = np.flatnonzero(ids != q)
+    out: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+    for q, copy, row in zip(q_ids, q_copies, total):
+        others = np.flatnonzero((ids != q) | (copies != copy))
         there = row[others]
         if len(there) > k:
             edge = np.partition(there, len(there) - k)[len(there) - k]
             keep = there >= edge
             others, there = others[keep], there[keep]
         order = np.lexsort((ids[others], -there))[:k]
-        out.append((np.full(len(order), q), ids[others[order]], there[order].astype(np.int64)))
-    columns = [np.concatenate(c) if out else np.zeros(0, dtype=np.int64) for c in (zip(*out) if out else ((), (), ()))]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
+        out.append((np.full(len(order), q), np.full(len(order), copy), ids[others[order]], there[order].astype(np.int64)))
+    columns = [np.concatenate(c) if out else np.zeros(0, dtype=np.int64) for c in (zip(*out) if out else ((), (), (), ()))]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "copy", "id", "score"])

@@ -61,11 +61,17 @@ def shingle_sets(column: pa.Array, shingle: int = SHINGLE) -> tuple[np.ndarray,
     return flat[new], np.searchsorted(text[new], np.arange(len(count) + 1))
 
 
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """Half of a hash of each shingle, enough to ask whether it recurs: two that share it only cost a comparison."""
+    return mix(shingles).astype(np.uint32)
+
+
 def _may_have_partner(flat: np.ndarray, first: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether enough of each set's asked shingles recur. At most a quarter of a set may be missing from its partner."""
     asked = flat < np.uint64(int(ASKED * 2**64))
-    at = np.minimum(np.searchsorted(known, flat), max(len(known) - 1, 0))
-    alone = asked & (known[at] != flat) if len(known) else asked
+    short = _short(flat)
+    at = np.minimum(np.searchsorted(known, short), max(len(known) - 1, 0))
+    alone = asked & (known[at] != short) if len(known) else asked
     missing = np.concatenate([[0], np.cumsum(alone)])[first]
     size = np.diff(first)
     return (size > 0) & (np.diff(missing) <= size // 4)
@@ -84,17 +90,18 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     def ask(table: pa.Table) -> pa.Table:
         flat, _ = shingle_sets(table.column("text").combine_chunks(), shingle)
         some = flat[flat < np.uint64(int(ASKED * 2**64))]
-        return questions(table.column("block")[0].as_py(), pa.array(some.view(np.int64)), mix(some), parts)
+        return questions(table.column("block")[0].as_py(), pa.array(_short(some).view(np.int32)), mix(some), parts)
 
     def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
         flat, first = shingle_sets(table.column("text").combine_chunks(), shingle)
-        known = np.unique(answers.column("values").combine_chunks().flatten().to_numpy().view(np.uint64)) if len(answers) else flat[:0]
+        found = answers.column("values").combine_chunks().flatten().to_numpy() if len(answers) else np.zeros(0, dtype=np.int32)
+        known = np.unique(found.view(np.uint32))
         stays = _may_have_partner(flat, first, known) & table.column("key").is_valid().to_numpy()
         lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(flat.view(np.int64)))
         lists = pa.compute.if_else(pa.array(stays), lists, pa.scalar(None, lists.type))
         return pa.table({"key": table.column("key"), "size": pa.array(np.diff(first), pa.int64()), "shingles": lists})
 
-    answers = recurring(blocks.groupBy("block").applyInArrow(ask, "block int, part int, values array<long>"))
+    answers = recurring(blocks.groupBy("block").applyInArrow(ask, "block int, part int, values array<int>"))
     sets = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(keep, "key long, size long, shingles array<long>")
     sets = written(sets, f"{folder}/sets")
     candidates = sets.filter(F.col("shingles").isNotNull())
@@ -102,8 +109,9 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     first_of = alike.groupBy("content").agg(F.min("key").alias("first"))
     same = written(alike.join(first_of, "content").select("key", "first"), f"{folder}/same")
     firsts = same.filter(F.col("key") == F.col("first")).select("key").distinct()
-    # Read several times below, so the sets are shuffled for this join once only.
-    distinct = written(candidates.select("key", "shingles").join(firsts, "key"), f"{folder}/distinct")
+    # Read several times below, so the sets are shuffled for this join once only. Both sides are, whatever their size: a
+    # broadcast of the keys would only work for small tables.
+    distinct = written(candidates.select("key", "shingles").join(firsts.hint("merge"), "key"), f"{folder}/distinct")
     links = similar_sets(distinct, folder)
     repeated = same.filter(F.col("key") != F.col("first")).select(F.col("key").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.union(repeated))
@@ -157,7 +165,7 @@ def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
     hosts = homes.join(members, "block").join(rooms, "block", "left").filter("members > 1 or rooms is not null")
     hosts = hosts.select("key", "block", F.explode(F.sequence(F.lit(0), F.coalesce("rooms", F.lit(1)) - 1)).alias("room"))
     guests = visits.join(rooms, "block").select("key", "block", F.pmod(F.xxhash64("key"), F.col("rooms")).cast("int").alias("room"))
-    work = hosts.union(guests).select(F.xxhash64("block", "room").alias("unit"), "key").join(sets, "key")
+    work = hosts.union(guests).select(F.xxhash64("block", "room").alias("unit"), "key").hint("merge").join(sets, "key")
     return written(work.groupBy("unit").applyInArrow(_compare, "a long, b long"), f"{folder}/links")
 
 

@@ -191,3 +191,15 @@ def test_leaks_with_units_and_names_of_other_scripts(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = decontamination.find_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2)}
+
+
+def test_search_with_repeated_and_missing_ids(spark):
+    rows = [(50, [1, 2]), (50, [2, 1]), (1, [3, 0]), (1, [3, 0]), (2, [0, 3]), (None, [9, 9]), (3, [1, 1])]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    vectors = exact_search.whole_number_vectors(table, "vec_id", "embedding", 1)
+    found = exact_search.top_k(vectors, F.col("id") % 50 == 0, 3, block_rows=2).collect()
+    expected = []
+    for i, (q, v) in enumerate(rows[:2]):
+        scored = sorted((-sum(a * b for a, b in zip(v, w)), c) for j, (c, w) in enumerate(rows) if c is not None and j != i)
+        expected += [(q, rank, c, -s) for rank, (s, c) in enumerate(scored[:3], 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)
