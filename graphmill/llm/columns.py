@@ -16,7 +16,8 @@ def add_columns(
     """`df` with the columns of `schema` added, made by `compute` from batches of `column`.
 
     A column of `df` that has the name of a new one (in any case) is replaced by it. `compute` gets an array, nulls
-    included, and returns one array per new column. Only `column` is sent to Python; all others stay with Spark.
+    included, and returns one array per new column. Only `column` is sent to Python; all others stay with Spark. It may be
+    a field of a column, as `row.text`.
     """
     added = StructType.fromDDL(schema)
     names = {f.name.lower() for f in added}
@@ -26,6 +27,6 @@ def add_columns(
 
     # Spark may otherwise run the function once for each use of a result.
     made = F.arrow_udf(run, added).asNondeterministic()
-    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), made(F.col(f"`{column}`")).alias("made"))
-    kept = [F.col(f"row.`{c}`") for c in df.columns if c.lower() not in names]
-    return packed.select(*kept, *[F.col(f"made.`{c}`") for c in added.names])
+    free = "made" + "_" * max(map(len, df.columns))  # longer than any name there is
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
+    return df.withColumn(free, made(F.col(column))).select(*kept, *[F.col(f"{free}.`{c}`") for c in added.names])

@@ -168,12 +168,12 @@ def _sample_bags(labelled: DataFrame, chosen: dict[str, int], shares: dict[int,
     taken = drawn.toArrow().sort_by("place")
     features, sentences = (taken.column(n).combine_chunks() for n in ("features", "sentences"))
     size = np.diff(features.offsets.to_numpy())
-    doc = np.repeat(np.arange(len(size)), size)
-    number = sentences.flatten().to_numpy().astype(np.int64)
+    doc = np.repeat(np.arange(len(size), dtype=np.int32), size)
+    number = sentences.flatten().to_numpy()
     fresh = np.ones(len(doc), dtype=bool)
     fresh[1:] = (doc[1:] != doc[:-1]) | (number[1:] != number[:-1])
     return Bags(
-        features.flatten().to_numpy().astype(np.int64), np.cumsum(fresh) - 1, doc[fresh],
+        features.flatten().to_numpy(), np.cumsum(fresh, dtype=np.int32) - 1, doc[fresh],
         taken.column("label").to_numpy().astype(float), taken.column("weight").to_numpy(),
     )
 
