@@ -14,17 +14,27 @@ from graphmill.llm import bpe, decontamination, jobs, language, near_duplicates,
 from graphmill.session import output_dir, read_table, written
 
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _whole(docs: DataFrame) -> Column:
     """All columns as one, so that none can clash with those that an operator adds."""
     return F.struct(*docs.columns).alias("row")
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time, unless the session has a number of its own: they can be long."""
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, "1000")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null, empty or without a letter), and fill in missing language labels."""
+    _small_batches(spark)
     model = language.learn_languages(docs)
     if not model.languages:  # nothing to learn from, so only the letters count
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs.select(_whole(docs), "text"), model).filter(F.col("lang_pred") != language.UNKNOWN)
+    found = language.identify_languages(docs.select(_whole(docs)), model, "row.text").filter(F.col("lang_pred") != language.UNKNOWN)
     lang = F.coalesce("row.lang", "lang_pred").alias("lang")
     return found.select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
@@ -51,6 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data and secrets. Null texts stay null."""
+    _small_batches(spark)
     others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("row")
     hidden = pseudonyms.pseudonymize(docs.select(others, "text"), jobs.pseudonym_key(spark))
     length = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
@@ -59,6 +70,7 @@ def hide_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives back its text."""
+    _small_batches(spark)
     vocabulary = bpe.read_vocabulary()
     decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
