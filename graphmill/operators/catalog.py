@@ -177,8 +177,13 @@ def catalog_documents(catalog: DataFrame, keys: list[str]) -> DataFrame:
 
     Shape: sheet -> {sheetLabel, sheetClass, columns: col -> {columnLabel, columnProperty,
     valueClass, valueDatatype, valueMinCount, valueMaxCount, valueForeignKeySheet}}, with sheets
-    and columns in catalog order. One document holds one catalog, bounded by its sheets and columns.
+    and columns in catalog order. A merged catalog is in order of first appearance: by the source that a
+    sheet or column comes from, then by its position there. One document holds one catalog, bounded by its
+    sheets and columns.
     """
+    merged = "sheet_source" in catalog.columns
+    sheet_at = F.struct(F.col("sheet_source") if merged else F.lit("").alias("sheet_source"), "sheet_pos")
+    col_at = F.struct(F.col("first_source") if merged else F.lit("").alias("first_source"), "col_pos")
     column_entry = F.struct(
         F.col("col").alias("columnLabel"),
         F.col("property").alias("columnProperty"),
@@ -190,13 +195,13 @@ def catalog_documents(catalog: DataFrame, keys: list[str]) -> DataFrame:
     )
     per_sheet = catalog.groupBy(*keys, "sheet").agg(
         F.first("class_iri").alias("class_iri"),
-        F.min("sheet_pos").alias("sheet_pos"),
+        F.min(sheet_at).alias("at"),
         F.array_sort(
-            F.collect_list(F.when(F.col("col").isNotNull(), F.struct("col_pos", "col", column_entry.alias("entry"))))
+            F.collect_list(F.when(F.col("col").isNotNull(), F.struct(col_at.alias("at"), "col", column_entry.alias("entry"))))
         ).alias("cols"),
     )
     per_sheet = per_sheet.select(
-        *keys, "sheet", "sheet_pos",
+        *keys, "sheet", "at",
         F.struct(
             F.col("sheet").alias("sheetLabel"),
             F.col("class_iri").alias("sheetClass"),
@@ -208,13 +213,13 @@ def catalog_documents(catalog: DataFrame, keys: list[str]) -> DataFrame:
 
     def by_position(a, b):
         return (
-            F.when(a.getField("sheet_pos") < b.getField("sheet_pos"), -1)
-            .when(a.getField("sheet_pos") > b.getField("sheet_pos"), 1)
+            F.when(a.getField("at") < b.getField("at"), -1)
+            .when(a.getField("at") > b.getField("at"), 1)
             .otherwise(0)
         )
 
     docs = per_sheet.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("sheet_pos", "sheet", "sheet_entry")), by_position).alias("sheets")
+        F.array_sort(F.collect_list(F.struct("at", "sheet", "sheet_entry")), by_position).alias("sheets")
     )
     return docs.select(
         *keys,

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from graphmill.operators.catalog import merge_catalogs
+from graphmill.operators.catalog import SOURCE_CATALOG_COLUMNS, catalog_documents, merge_catalogs
 from graphmill.session import read_table
 from graphmill.sources.catalog_docs import parse_catalog_docs
 
@@ -81,3 +81,21 @@ def test_read_and_merge(spark, data_root, scale):
         assert m["sheet_pos"] == by_sheet[sheet]["first"][1]
     sheets_with_cols = {s for s, _ in by_col}
     assert {s for s, c in merged if c is None} == set(by_sheet) - sheets_with_cols
+
+
+def test_merged_document_keeps_order_of_first_appearance(spark):
+    order = {"a": {"X": ["p", "q"], "Y": ["p"]}, "b": {"Z": ["p"], "X": ["r", "q"]}}
+    rows = [
+        {"source": source, "sheet_pos": i, "sheet": sheet, "col_pos": j, "col": col}
+        for source, sheets in order.items() for i, (sheet, cols) in enumerate(sheets.items()) for j, col in enumerate(cols)
+    ]
+    kinds = {"sheet_pos": "long", "col_pos": "long", "min_count": "int", "max_count": "int"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in SOURCE_CATALOG_COLUMNS)
+    catalog = spark.createDataFrame([tuple(r.get(c) for c in SOURCE_CATALOG_COLUMNS) for r in rows], schema)
+
+    def documents(table, key):
+        return {r[key]: {s: list(v["columns"]) for s, v in json.loads(r["body"]).items()} for r in catalog_documents(table, [key]).collect()}
+
+    merged = documents(merge_catalogs(catalog).selectExpr("*", "'all' as doc"), "doc")["all"]
+    assert list(merged.items()) == [("X", ["p", "q", "r"]), ("Y", ["p"]), ("Z", ["p"])]
+    assert [list(d.items()) for _, d in sorted(documents(catalog, "source").items())] == [list(v.items()) for v in order.values()]
