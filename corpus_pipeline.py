@@ -14,7 +14,12 @@ from graphmill.llm import bpe, decontamination, jobs, language, near_duplicates,
 from graphmill.session import output_dir, read_table, written
 
 
-BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Texts can be long, so what is read or sent to Python at a time is bounded by less than Spark's own settings.
+BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "500",
+}
 
 
 def _whole(docs: DataFrame) -> Column:
@@ -23,9 +28,10 @@ def _whole(docs: DataFrame) -> Column:
 
 
 def _small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a thousand at a time, unless the session has a number of its own: they can be long."""
-    if spark.conf.get(BATCH_CONF, None) is None:
-        spark.conf.set(BATCH_CONF, "1000")
+    """Read texts and send them to Python in small batches, unless the session has settings of its own."""
+    for name, size in BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts are like no other and stay.
     """
+    _small_batches(spark)
     classes = near_duplicates.find_classes(docs.select("doc_id", "text"))
     others = classes.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), _whole(docs))
@@ -55,6 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts hold none and stay.
     """
+    _small_batches(spark)
     leaks = decontamination.find_leaks(docs.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
