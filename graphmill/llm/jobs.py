@@ -89,11 +89,12 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deal all documents into forty shards in random order, with counts at most one apart."""
+    """Write all documents to forty shards in random order, with counts at most one apart, and tell what each holds where."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     placed = shuffle_shards.shuffle_into_shards(docs, "doc_id", 40)
+    shards = shuffle_shards.write_shards(placed, output_dir(spark, "training-shards"))
     text = F.coalesce("text", F.lit(""))
-    return placed.select(
+    return shards.select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -113,23 +113,45 @@ def test_exact_search_matches_brute_force(spark):
 
 def test_shards_are_even_gapless_and_repeatable(spark, corpus):
     rows = corpus.union(corpus.limit(5)).withColumn("Shard", F.lit("old")).withColumn("extra", F.col("doc_id"))
-    placed = shuffle_shards.shuffle_into_shards(rows, "doc_id", 7, bucket_rows=20)
+    placed = shuffle_shards.shuffle_into_shards(rows, "doc_id", 7, bucket_bytes=8000)
     assert placed.columns == ["doc_id", "text", "extra", "shard", "slot"]
     got = placed.collect()
     assert sorted((r["doc_id"] for r in got)) == sorted(r["doc_id"] for r in rows.collect())
     slots = {s: sorted(r["slot"] for r in got if r["shard"] == s) for s in range(7)}
     assert all(v == list(range(len(v))) for v in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
-    again = shuffle_shards.shuffle_into_shards(rows.repartition(5), "doc_id", 7, bucket_rows=20).collect()
+    again = shuffle_shards.shuffle_into_shards(rows.repartition(5), "doc_id", 7, bucket_bytes=8000).collect()
     assert sorted(got, key=repr) == sorted(again, key=repr)
     assert shuffle_shards.shuffle_into_shards(rows.limit(0), "doc_id", 7).count() == 0
 
 
 def test_shards_are_written_in_order(spark, corpus, tmp_path):
-    shuffle_shards.write_shards(shuffle_shards.shuffle_into_shards(corpus, "doc_id", 3), str(tmp_path / "out"))
+    placed = shuffle_shards.shuffle_into_shards(corpus, "doc_id", 3, bucket_bytes=8000)
+    back = shuffle_shards.write_shards(placed, str(tmp_path / "out"))
     assert sorted(p for p in os.listdir(tmp_path / "out") if p.startswith("shard=")) == ["shard=0", "shard=1", "shard=2"]
-    slots = [r["slot"] for r in spark.read.parquet(str(tmp_path / "out" / "shard=1")).coalesce(1).collect()]
-    assert slots == list(range(len(slots)))
+    assert sorted(back.select(placed.columns).collect(), key=repr) == sorted(placed.collect(), key=repr)
+    for name in os.listdir(tmp_path / "out" / "shard=1"):
+        if name.endswith(".parquet"):
+            slots = [r["slot"] for r in spark.read.parquet(str(tmp_path / "out" / "shard=1" / name)).coalesce(1).collect()]
+            assert slots == sorted(slots)
+    assert shuffle_shards.write_shards(placed.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_shards_of_very_long_texts_are_as_even(spark):
+    """Buckets are sized by bytes, here a few long texts each, and the order depends on rows and seed alone."""
+    rows = spark.range(601).selectExpr("id", "repeat('x', if(id % 3 = 0, 20000, 10)) as text")
+    placed = shuffle_shards.shuffle_into_shards(rows, "id", 4, bucket_bytes=60_000)
+    order = [(r["shard"], r["slot"], r["id"]) for r in placed.orderBy("shard", "slot").collect()]
+    assert [o[:2] for o in order] == [(s, i) for s, n in enumerate((151, 150, 150, 150)) for i in range(n)]
+    ids = [o[2] for o in order]
+    assert ids != sorted(ids) and sorted(ids) == list(range(601))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = shuffle_shards.shuffle_into_shards(rows, "id", 4, bucket_bytes=60_000)
+        assert [r["id"] for r in again.orderBy("shard", "slot").collect()] == ids
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_leaks_with_other_numbers_and_names(spark):
