@@ -62,12 +62,16 @@ def start_gap_monitor(stream: DataFrame, out_dir: str, checkpoint: str, once: bo
     """Pairs of placeholder-property statements and type statements of the same subject.
 
     A stream-stream inner join on the subject keeps both sides in state, so the two statements
-    may arrive in either order and in different batches. Matches go to a file sink.
+    may arrive in either order and in different batches. Matches go to a file sink. Repeated statements
+    are dropped before the join: a subject that many contributors type would otherwise match each
+    property once for every contributor.
     """
     props = stream.filter(F.col("p").startswith(MISSING_NS)).select(
         "s", F.col("p").alias("missingProperty"), F.col("source").alias("prop_source")
-    )
-    types = stream.filter(F.col("p") == RDF_TYPE).select(F.col("s").alias("ts"), F.col("o").alias("domainClass"))
+    ).dropDuplicates()
+    types = stream.filter(F.col("p") == RDF_TYPE).select(
+        F.col("s").alias("ts"), F.col("o").alias("domainClass")
+    ).dropDuplicates()
     pairs = props.join(types, props.s == types.ts).select("domainClass", "missingProperty", "prop_source")
     writer = (
         pairs.writeStream.format("parquet")

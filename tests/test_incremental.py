@@ -22,6 +22,7 @@ from graphmill.streaming.monitors import (
     start_triple_counts,
     triple_counts_result,
 )
+from graphmill.terms import RDF_TYPE
 
 
 def rows(df, cols):
@@ -85,3 +86,16 @@ def test_stream_monitors(spark, data_root):
     got = gap_monitor_result(spark, os.path.join(root, "gaps"))
     everything = gt.select("s", "p", "o", "o_kind", "datatype", "lang").distinct()
     assert rows(got, ["domainClass", "missingProperty"]) == rows(missing_properties(everything), ["domainClass", "missingProperty"])
+
+
+def test_gap_monitor_matches_a_shared_subject_once(spark, tmp_path):
+    """Twenty contributors type one subject and use one undeclared property of it: one match for each contributor."""
+    node, prop = "http://example.com/shared", "http://missing.example.com/colour"
+    said = [(f"c{i:02}", node, p, o) for i in range(20) for p, o in ((RDF_TYPE, "http://example.com/Thing"), (prop, "red"))]
+    table = spark.createDataFrame(said, "source string, s string, p string, o string")
+    incoming = _staged(table, F.substring("source", 3, 1), str(tmp_path / "in"))
+    start_gap_monitor(_stream(spark, incoming, table.schema), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+    assert rows(gap_monitor_result(spark, str(tmp_path / "out")), ["domainClass", "missingProperty", "first_source"]) == [
+        ("http://example.com/Thing", prop, "c00")
+    ]
