@@ -2,17 +2,16 @@
 
 Layout under one root folder (shared storage):
 
-- `graph/slot=…/`: the triples of one workbook version of one source;
-- `versions/batch_id=…/`: which (source, file_modified) versions each applied batch published;
-- `cells/owner=…/batch_id=…/`: cells received so far (only for streams whose workbooks arrive
-  in pieces).
+- `graphs/batch_id=…/`: the triples of all workbook versions that a batch published;
+- `published/batch_id=…/`: which (source, file_modified) versions each applied batch published;
+- `received/batch_id=…/`: cells received so far (only for streams whose workbooks arrive in pieces).
 
-Partition values are a hash of the source name (and the version's time), never the name itself,
-so any source name is a safe folder name and is never re-typed when read back.
+A batch has one folder in each, so the number of files follows the number of batches and their size, not the
+number of sources.
 
-Every write replaces exactly the partitions it owns (dynamic partition overwrite), so applying a
+Every write replaces exactly the partition it owns (dynamic partition overwrite), so applying a
 batch twice, or replaying it after a restart, leaves the same files. Nothing is deleted: the
-current graph of a source is the partition of its greatest published version, read through the
+current graph of a source is what the last batch published of its greatest version, read through the
 versions log, so an older version left behind is never visible.
 """
 
@@ -28,21 +27,9 @@ from graphmill.operators.catalog import enrich_catalogs
 from graphmill.operators.mapping import GRAPH_COLUMNS, workbooks_to_graph
 from graphmill.operators.records import workbooks_to_records
 
-VERSION_FORMAT = "yyyyMMddHHmmssSSSSSS"
-
-
-def owner_id() -> F.Column:
-    """A folder-safe, fixed-width tag of the source name."""
-    return F.concat(F.lit("s"), F.substring(F.sha2(F.col("source"), 256), 1, 20))
-
-
-def version_id(col: str = "file_modified") -> F.Column:
-    """The partition of one version of one source."""
-    return F.concat(owner_id(), F.lit("_v"), F.date_format(F.col(col), VERSION_FORMAT))
-
-
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    batch = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -59,9 +46,9 @@ class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.graph_path = os.path.join(root, "graph")
-        self.versions_path = os.path.join(root, "versions")
-        self.cells_path = os.path.join(root, "cells")
+        self.graph_path = os.path.join(root, "graphs")
+        self.versions_path = os.path.join(root, "published")
+        self.cells_path = os.path.join(root, "received")
 
     # -- reading ---------------------------------------------------------------------------------
     def versions(self) -> DataFrame:
@@ -78,47 +65,38 @@ class GraphStore:
         return not self.versions().filter(F.col("batch_id") == batch_id).isEmpty()
 
     def current_versions(self) -> DataFrame:
-        """(source, file_modified): the greatest published version of each source."""
-        return (
-            self.versions()
-            .filter(F.col("source").isNotNull())
-            .groupBy("source")
-            .agg(F.max("file_modified").alias("file_modified"))
-        )
+        """(source, file_modified, batch_id): each source's greatest published version, and the last batch that published it."""
+        newest = F.max(F.struct("file_modified", "batch_id")).alias("v")
+        return self.versions().filter(F.col("source").isNotNull()).groupBy("source").agg(newest).select("source", "v.*")
 
     def current_graph(self) -> DataFrame:
         """(source, s, p, o, o_kind, datatype, lang, file_modified) of each source's current version."""
-        cur = self.current_versions().withColumn("slot", version_id())
         graph = _read(self.spark, self.graph_path)
         if graph is None:
             return self.spark.createDataFrame(
                 [], "source string, s string, p string, o string, o_kind string, datatype string, lang string, "
                 "file_modified timestamp"
             )
-        return graph.join(cur, ["source", "slot"]).select(*GRAPH_COLUMNS, "file_modified")
+        return graph.join(self.current_versions(), ["source", "batch_id"]).select(*GRAPH_COLUMNS, "file_modified")
 
     # -- writing ---------------------------------------------------------------------------------
     def publish(self, cells: DataFrame, winners: DataFrame, batch_id: int, shape_catalog: DataFrame) -> None:
         """Map the winning (source, file_modified) versions from `cells` and record the batch.
 
-        The graph partitions are written before the versions log, so a stop in between leaves
-        the batch unrecorded and a replay rewrites the same partitions.
+        The graphs are written before the versions log, so a stop in between leaves
+        the batch unrecorded and a replay rewrites the same partition.
         """
         win_cells = cells.join(winners, ["source", "file_modified"], "left_semi")
         catalog = enrich_catalogs(win_cells, shape_catalog)
         graph = workbooks_to_graph(workbooks_to_records(win_cells), catalog)
-        tagged = graph.join(winners.withColumn("slot", version_id()), "source").select(
-            *GRAPH_COLUMNS, "slot"
-        )
-        _overwrite_partitions(tagged, self.graph_path, "slot")
-        log = winners.select("source", "file_modified").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _overwrite_batch(graph.select(*GRAPH_COLUMNS), self.graph_path, batch_id)
         # An empty batch still records itself, so a restart knows it was applied.
-        marker = self.spark.createDataFrame([(None, None, batch_id)], "source string, file_modified timestamp, batch_id long")
-        _overwrite_partitions(log.unionByName(marker), self.versions_path, "batch_id")
+        marker = self.spark.createDataFrame([(None, None)], "source string, file_modified timestamp")
+        _overwrite_batch(winners.select("source", "file_modified").unionByName(marker), self.versions_path, batch_id)
 
     def newer_than_current(self, candidates: DataFrame) -> DataFrame:
         """The candidate (source, file_modified) versions newer than the stored current version."""
-        cur = self.current_versions().withColumnRenamed("file_modified", "stored")
+        cur = self.current_versions().select("source", F.col("file_modified").alias("stored"))
         return (
             candidates.join(cur, "source", "left")
             .filter(F.col("stored").isNull() | (F.col("file_modified") > F.col("stored")))
@@ -144,14 +122,13 @@ def apply_batch(store: GraphStore, batch_cells: DataFrame, batch_id: int, shape_
 def absorb_stream_batch(store: GraphStore, batch_cells: DataFrame, batch_id: int, shape_catalog: DataFrame) -> None:
     """foreachBatch body for a stream of cells whose workbooks may arrive in several batches.
 
-    The batch's cells join the stored cells (one partition per source and batch). Every source
+    The batch's cells join the stored cells (one partition per batch). Every source
     whose newest version received rows in this batch is remapped from all its stored rows of that
     version, so a workbook is complete once its last rows arrive.
     """
     spark = batch_cells.sparkSession
-    staged = batch_cells.withColumn("owner", owner_id()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _overwrite_partitions(staged, store.cells_path, "owner", "batch_id")
-    all_cells = _read(spark, store.cells_path).drop("batch_id", "owner")
+    _overwrite_batch(batch_cells, store.cells_path, batch_id)
+    all_cells = _read(spark, store.cells_path).drop("batch_id")
     touched = batch_cells.select("source").distinct()
     newest = (
         all_cells.join(touched, "source", "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -99,3 +100,24 @@ def test_gap_monitor_matches_a_shared_subject_once(spark, tmp_path):
     assert rows(gap_monitor_result(spark, str(tmp_path / "out")), ["domainClass", "missingProperty", "first_source"]) == [
         ("http://example.com/Thing", prop, "c00")
     ]
+
+
+def test_store_keeps_one_folder_a_batch(spark, tmp_path):
+    """The number of folders doesn't follow the number of sources, and a newer version replaces an older one."""
+    shapes = spark.createDataFrame([], "sheet string, class_iri string, sheet_pos long, col string, col_pos long, property string, "
+                                   "datatype string, value_class string, min_count int, max_count int, fk_sheet string")
+    store = GraphStore(spark, str(tmp_path))
+    for batch in (1, 2):
+        day = datetime.datetime(2024, 1, batch)
+        cells_of = [
+            (f"c{i}", day, day, "Thing", 0, 1, pos, header, value, "s")
+            for i in range(batch - 1, 9) for pos, header, value in ((0, "CODE", f"k{i}"), (1, "note", f"v{batch}"))
+        ]
+        arrived = spark.createDataFrame(
+            cells_of, "source string, file_modified timestamp, loaded_at timestamp, sheet string, sheet_pos int, row_no long, "
+            "col_pos int, header string, value string, cell_type string",
+        )
+        assert apply_batch(store, arrived, batch, shapes)
+    assert sorted(f for f in os.listdir(store.graph_path) if "=" in f) == ["batch_id=1", "batch_id=2"]
+    notes = store.current_graph().filter("o_kind = 'literal'")
+    assert rows(notes, ["source", "o"]) == [("c0", "v1")] + [(f"c{i}", "v2") for i in range(1, 9)]
