@@ -2,10 +2,12 @@
 
 A vector's components are its terms. Candidates are held as posting lists, one per term: which vectors of the block
 have the term, and with what weight. A query walks its own non-zero terms and adds weight times weight to a dense
-array of scores, one per candidate; a partition step then picks the best of the block, and the best of all blocks
+array of scores, one per candidate. Lists that name most of a block's vectors are written out in full, with zeros for the
+others, and added up together as one matrix product. Then the best of the block are picked, and the best of all blocks
 are merged. Every query meets every candidate, so the result is exact.
 
-Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is one unit of work.
+Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is one unit of work. A block is sent
+once for each block it meets, so larger blocks move fewer bytes.
 """
 
 from __future__ import annotations
@@ -17,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16384
 QUERIES_AT_ONCE = 64
+# Lists that name at least this share of a block are written out in full.
+LONG_LIST = 0.25
+# Candidates of a group of which only the best score is compared at first.
+GROUP = 32
 
 
 def whole_number_vectors(rows: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
@@ -32,13 +38,24 @@ def whole_number_vectors(rows: DataFrame, key: str, vector: str, scale: int) ->
     return doubles.filter(usable & F.col("id").isNotNull()).select("id", F.transform("vector", lambda v: F.floor(v * scale).cast("long")).alias("vector"))
 
 
+def _smallest(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in as few bytes as all of them fit into."""
+    least, most = values.min(initial=0), values.max(initial=0)
+    return values.astype(next(t for t in (np.int16, np.int32, np.int64) if np.iinfo(t).min <= least and most <= np.iinfo(t).max))
+
+
+def _unpacked(data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The components that `_smallest` packed; their number tells the bytes of each."""
+    return np.frombuffer(data, dtype=f"i{len(data) // max(int(sizes.sum()), 1) or 8}").astype(np.int64)
+
+
 def _pack(rows: DataFrame, blocks: int, name: str) -> DataFrame:
     """One row per block: ids, lengths and components of its vectors."""
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("id", "ascending"), ("copy", "ascending")])
         lists = table.column("vector").combine_chunks()
-        parts = [table.column("id").to_numpy(), table.column("copy").to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy()]
+        parts = [table.column("id").to_numpy(), table.column("copy").to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), _smallest(lists.flatten().to_numpy())]
         data = [pa.array([p.tobytes()], pa.binary()) for p in parts]
         return pa.Table.from_arrays([table.column(name)[:1], *data], names=[name, "ids", "copies", "sizes", "values"])
 
@@ -62,23 +79,31 @@ def exact_type(values: np.ndarray, queries: np.ndarray, terms: int) -> type:
     return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
 
 
-def scores(queries: list[np.ndarray], lists: list[tuple[np.ndarray, np.ndarray]], candidates: int, kind: type) -> np.ndarray:
-    """Inner products of some queries with all candidates of a block, added up term by term.
+def written_out(lists: list[tuple[np.ndarray, np.ndarray]], candidates: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose lists are long, and a matrix of their weights: one row per term, one column per candidate."""
+    long = np.array([t for t, (rows, _) in enumerate(lists) if len(rows) >= LONG_LIST * candidates], dtype=np.int64)
+    full = np.zeros((len(long), candidates), dtype=kind)
+    for out, t in zip(full, long):
+        out[lists[t][0]] = lists[t][1]
+    return long, full
+
+
+def scores(
+    queries: list[np.ndarray], lists: list[tuple[np.ndarray, np.ndarray]], long: np.ndarray, full: np.ndarray
+) -> np.ndarray:
+    """Inner products of some queries with all candidates of a block; `long` and `full` are its lists `written_out`.
 
     Components that only one side has count as zero. Sums beyond 64 bits wrap around.
     """
-    total = np.zeros((len(queries), candidates), dtype=kind)
-    width = max(map(len, queries), default=0)
-    weights = np.zeros((width, len(queries)), dtype=kind)
-    for i, q in enumerate(queries):
-        weights[: len(q), i] = q
-    product = np.empty_like(total)
-    for (rows, weight), mine in zip(lists, weights):
+    weights = np.zeros((len(queries), max([len(lists), *map(len, queries)])), dtype=full.dtype)
+    for mine, q in zip(weights, queries):
+        mine[: len(q)] = q
+    total = weights[:, long] @ full
+    for term in np.setdiff1d(np.arange(len(lists)), long):
+        (rows, weight), mine = lists[term], weights[:, term]
         having = np.flatnonzero(mine)
-        if len(having) == len(queries) and len(rows) == candidates:  # nothing to pick out
-            total += np.multiply.outer(mine, weight.astype(kind), out=product)
-        elif len(having) and len(rows):
-            total[np.ix_(having, rows)] += np.multiply.outer(mine[having], weight.astype(kind))
+        if len(having) and len(rows):
+            total[np.ix_(having, rows)] += np.multiply.outer(mine[having], weight.astype(full.dtype))
     return total
 
 
@@ -101,15 +126,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, block_rows: int = BLOCK_
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, copies, sizes, values, q_ids, q_copies, q_sizes, q_values = (
-                    np.frombuffer(row[n], dtype=np.int64)
-                    for n in ("ids", "copies", "sizes", "values", "q_ids", "q_copies", "q_sizes", "q_values")
+                ids, copies, sizes, q_ids, q_copies, q_sizes = (
+                    np.frombuffer(row[n], dtype=np.int64) for n in ("ids", "copies", "sizes", "q_ids", "q_copies", "q_sizes")
                 )
+                values, q_values = _unpacked(row["values"], sizes), _unpacked(row["q_values"], q_sizes)
                 lists, each = postings(sizes, values), np.split(q_values, np.cumsum(q_sizes)[:-1])
-                kind = exact_type(values, q_values, len(lists))
+                long, full = written_out(lists, len(ids), exact_type(values, q_values, len(lists)))
                 for at in range(0, len(q_ids), QUERIES_AT_ONCE):
                     part = slice(at, at + QUERIES_AT_ONCE)
-                    yield _best(q_ids[part], q_copies[part], ids, copies, scores(each[part], lists, len(ids), kind), k)
+                    yield _best(q_ids[part], q_copies[part], ids, copies, scores(each[part], lists, long, full), k)
 
     # Blocks are small but costly to search, so they are dealt over many tasks by number, not by size.
     tasks = min(blocks * query_blocks, 16 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -122,16 +147,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, block_rows: int = BLOCK_
 def _best(
     q_ids: np.ndarray, q_copies: np.ndarray, ids: np.ndarray, copies: np.ndarray, total: np.ndarray, k: int
 ) -> pa.RecordBatch:
-    """The k best of a block for each query. `ids` ascend, so a stable order leaves ties to the smaller id."""
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-    for q, copy, row in zip(q_ids, q_copies, total):
-        others = np.flatnonzero((ids != q) | (copies != copy))
-        there = row[others]
-        if len(there) > k:
-            edge = np.partition(there, len(there) - k)[len(there) - k]
-            keep = there >= edge
-            others, there = others[keep], there[keep]
-        order = np.lexsort((ids[others], -there))[:k]
-        out.append((np.full(len(order), q), np.full(len(order), copy), ids[others[order]], there[order].astype(np.int64)))
-    columns = [np.concatenate(c) if out else np.zeros(0, dtype=np.int64) for c in (zip(*out) if out else ((), (), (), ()))]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "copy", "id", "score"])
+    """The k best of a block for each query. Ties go to the smaller id.
+
+    The best scores of k + 1 groups of candidates are a bound that at least so many candidates reach, of which one may be the
+    query itself. Only those that reach it are sorted.
+    """
+    groups = total.shape[1] // GROUP
+    reached = np.ones(total.shape, dtype=bool)
+    if groups > k:
+        best = total[:, : groups * GROUP].reshape(len(total), GROUP, groups).max(axis=1)
+        reached = total >= np.partition(best, groups - k - 1, axis=1)[:, groups - k - 1, None]
+    q, c = np.nonzero(reached)
+    others = (ids[c] != q_ids[q]) | (copies[c] != q_copies[q])
+    q, c = q[others], c[others]
+    score = total[q, c]
+    order = np.lexsort((ids[c], -score, q))
+    q, c, score = q[order], c[order], score[order]
+    top = np.arange(len(q)) - np.searchsorted(q, q) < k
+    columns = [q_ids[q[top]], q_copies[q[top]], ids[c[top]], score[top].astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["query_id", "copy", "id", "score"])

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,18 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_exact_search_adds_long_lists_up_at_once():
+    """Terms that most vectors have take part in one product; rare ones are walked, and the sums are the same."""
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-100, 100, (300, 6))
+    vectors[rng.random(300) < 0.1, 0] = 0
+    vectors[rng.random(300) < 0.9, 4] = 0
+    lists = exact_search.postings(np.full(300, 6), vectors.ravel())
+    long, full = exact_search.written_out(lists, 300, np.float32)
+    assert long.tolist() == [0, 1, 2, 3, 5]
+    assert (exact_search.scores(list(vectors[:9]), lists, long, full) == vectors[:9] @ vectors.T).all()
+
+
 def test_exact_search_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, [rng.choice([0.0, 0.0, rng.uniform(-1, 1)]) for _ in range(rng.choice([8, 8, 5]))]) for i in range(300)]
