@@ -61,3 +61,14 @@ def test_undeclared_links_match_brute_force(spark, small_dir):
     expected = {(*c, target, len(v), len(v & k)) for c, v in values.items() for target, k in keys.items() if v & k}
     found = [tuple(r) for r in workbook_jobs.find_undeclared_links(spark, small_dir).collect()]
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_marks_are_never_broadcast(spark, capsys):
+    """Few keys have very many marks, so even a small index of them is shuffled."""
+    broken = spark.createDataFrame([("Maker", "m0l")], "fk_sheet string, value string")
+    keys = spark.createDataFrame([("Maker", "m01"), ("Maker", "m02")], "fk_sheet string, key string")
+    found = suggest_fixes(broken, keys)
+    assert sorted(r["suggestion"] for r in found.collect()) == ["m01", "m02"]
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "mark#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
