@@ -27,12 +27,14 @@ from graphmill.operators.catalog import enrich_catalogs
 from graphmill.operators.mapping import GRAPH_COLUMNS, workbooks_to_graph
 from graphmill.operators.records import workbooks_to_records
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+
+def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a batch to its own partition of the Parquet table at `path`, replacing what it held."""
     batch = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at `path` with its partition columns, or None before its first write."""
     try:
         return spark.read.option("basePath", path).parquet(path)
@@ -53,7 +55,7 @@ class GraphStore:
     # -- reading ---------------------------------------------------------------------------------
     def versions(self) -> DataFrame:
         """(source, file_modified, batch_id) of every published version."""
-        table = _read(self.spark, self.versions_path)
+        table = read_batches(self.spark, self.versions_path)
         if table is None:
             return self.spark.createDataFrame([], "source string, file_modified timestamp, batch_id long")
         return table.select("source", "file_modified", F.col("batch_id").cast("long").alias("batch_id"))
@@ -71,7 +73,7 @@ class GraphStore:
 
     def current_graph(self) -> DataFrame:
         """(source, s, p, o, o_kind, datatype, lang, file_modified) of each source's current version."""
-        graph = _read(self.spark, self.graph_path)
+        graph = read_batches(self.spark, self.graph_path)
         if graph is None:
             return self.spark.createDataFrame(
                 [], "source string, s string, p string, o string, o_kind string, datatype string, lang string, "
@@ -89,10 +91,10 @@ class GraphStore:
         win_cells = cells.join(winners, ["source", "file_modified"], "left_semi")
         catalog = enrich_catalogs(win_cells, shape_catalog)
         graph = workbooks_to_graph(workbooks_to_records(win_cells), catalog)
-        _overwrite_batch(graph.select(*GRAPH_COLUMNS), self.graph_path, batch_id)
+        overwrite_batch(graph.select(*GRAPH_COLUMNS), self.graph_path, batch_id)
         # An empty batch still records itself, so a restart knows it was applied.
         marker = self.spark.createDataFrame([(None, None)], "source string, file_modified timestamp")
-        _overwrite_batch(winners.select("source", "file_modified").unionByName(marker), self.versions_path, batch_id)
+        overwrite_batch(winners.select("source", "file_modified").unionByName(marker), self.versions_path, batch_id)
 
     def newer_than_current(self, candidates: DataFrame) -> DataFrame:
         """The candidate (source, file_modified) versions newer than the stored current version."""
@@ -127,8 +129,8 @@ def absorb_stream_batch(store: GraphStore, batch_cells: DataFrame, batch_id: int
     version, so a workbook is complete once its last rows arrive.
     """
     spark = batch_cells.sparkSession
-    _overwrite_batch(batch_cells, store.cells_path, batch_id)
-    all_cells = _read(spark, store.cells_path).drop("batch_id")
+    overwrite_batch(batch_cells, store.cells_path, batch_id)
+    all_cells = read_batches(spark, store.cells_path).drop("batch_id")
     touched = batch_cells.select("source").distinct()
     newest = (
         all_cells.join(touched, "source", "left_semi")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over published triples and workbook cells.
 
 Each job reads a stream, keeps its state in a checkpoint folder, and writes results only through
-sinks that tolerate replays (complete-mode results overwritten per batch, or the file sink, whose
+sinks that tolerate replays (a folder for each batch, which a replay overwrites, or the file sink, whose
 commit log makes each batch land once). A restart from the same checkpoint therefore resumes
 without losing or repeating a batch.
 """
@@ -9,53 +9,61 @@ without losing or repeating a batch.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from graphmill.streaming.graph_store import GraphStore, absorb_stream_batch
+from graphmill.streaming.graph_store import GraphStore, absorb_stream_batch, overwrite_batch, read_batches
 from graphmill.terms import MISSING_NS, RDF_TYPE, TRIPLE_COLUMNS
 
 
-def _overwrite_with(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+_RELEASE = ["source", "release"]
 
 
 def start_triple_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
     """Running per-(source, release) counts of statements and of distinct triples.
 
-    Two stateful queries share the stream: a count of all rows, and a deduplication on the whole
-    triple followed by a count. Their complete results are rewritten after every batch.
+    Every batch stores its distinct triples and counts the releases that it touches anew, over the stored triples of the
+    batches that hold rows of them. Both land in the batch's own folder, so a replay replaces what it wrote before.
     """
-    statements = stream.groupBy("source", "release").agg(F.count(F.lit(1)).alias("statements"))
-    triples = (
-        stream.dropDuplicates(["source", "release", *TRIPLE_COLUMNS])
-        .groupBy("source", "release")
-        .agg(F.count(F.lit(1)).alias("triples"))
-    )
-    queries = []
-    for name, df in (("statements", statements), ("triples", triples)):
-        writer = (
-            df.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_with(os.path.join(out_dir, name)))
-            .option("checkpointLocation", os.path.join(checkpoint, name))
-        )
-        queries.append((writer.trigger(availableNow=True) if once else writer).start())
-    return queries
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        _count_batch(batch, batch_id, os.path.join(out_dir, "triples"), os.path.join(out_dir, "counts"))
+
+    writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", checkpoint)
+    return [(writer.trigger(availableNow=True) if once else writer).start()]
+
+
+def _count_batch(batch: DataFrame, batch_id: int, triples_path: str, counts_path: str) -> None:
+    spark = batch.sparkSession
+    distinct = batch.groupBy(*_RELEASE, *TRIPLE_COLUMNS).agg(F.count(F.lit(1)).alias("statements"))
+    overwrite_batch(distinct, triples_path, batch_id)
+    stored = read_batches(spark, triples_path)
+    if stored is None:  # no rows so far
+        return
+    own = stored.filter(F.col("batch_id") == batch_id)
+    touched = own.select(*[F.col(c).alias(f"_{c}") for c in _RELEASE]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _RELEASE])
+    known = read_batches(spark, counts_path)
+    earlier = []
+    if known is not None:
+        found = known.filter(F.col("batch_id") != batch_id).join(touched, same, "left_semi")
+        earlier = [r["batch_id"] for r in found.select("batch_id").distinct().collect()]
+    if earlier:
+        both = stored.filter(F.col("batch_id").isin([batch_id, *earlier])).join(touched, same, "left_semi")
+        own = both.groupBy(*_RELEASE, *TRIPLE_COLUMNS).agg(F.sum("statements").alias("statements"))
+    counts = own.groupBy(*_RELEASE).agg(F.sum("statements").alias("statements"), F.count(F.lit(1)).alias("triples"))
+    overwrite_batch(counts, counts_path, batch_id)
 
 
 def triple_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    st = spark.read.parquet(os.path.join(out_dir, "statements"))
-    tr = spark.read.parquet(os.path.join(out_dir, "triples"))
-    return st.join(tr, ["source", "release"], "full_outer").select(
-        "source", F.col("release").cast("int").alias("release"),
-        F.coalesce("statements", F.lit(0)).cast("long").alias("statements"),
-        F.coalesce("triples", F.lit(0)).cast("long").alias("triples"),
-    )
+    """(source, release, statements, triples) as of the last batch that held rows of the release."""
+    newest = F.max_by(F.struct("statements", "triples"), "batch_id").alias("n")
+    counts = spark.read.parquet(os.path.join(out_dir, "counts")).groupBy(*_RELEASE).agg(newest)
+    return counts.select("source", F.col("release").cast("int").alias("release"), "n.statements", "n.triples")
 
 
 def start_gap_monitor(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -89,6 +89,23 @@ def test_stream_monitors(spark, data_root):
     assert rows(got, ["domainClass", "missingProperty"]) == rows(missing_properties(everything), ["domainClass", "missingProperty"])
 
 
+def test_triple_counts_keep_few_files(spark, tmp_path):
+    """The counts of a release that comes in several batches are right, and batches cost no file for each shuffle partition."""
+    said = [("a", 1, i, "s", "p", str(i // 2), "literal", None, None) for i in range(6)]
+    table = spark.createDataFrame(said, "source string, release int, seq int, s string, p string, o string, o_kind string, "
+                                  "datatype string, lang string")
+    incoming = _staged(table, F.col("seq"), str(tmp_path / "in"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        for q in start_triple_counts(_stream(spark, incoming, table.schema), str(tmp_path / "out"), str(tmp_path / "ck")):
+            q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert rows(triple_counts_result(spark, str(tmp_path / "out")), ["source", "release", "statements", "triples"]) == [("a", 1, 6, 3)]
+    assert sum(len(files) for _, _, files in os.walk(tmp_path / "ck")) < 60
+
+
 def test_gap_monitor_matches_a_shared_subject_once(spark, tmp_path):
     """Twenty contributors type one subject and use one undeclared property of it: one match for each contributor."""
     node, prop = "http://example.com/shared", "http://missing.example.com/colour"
