@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from graphmill.operators.catalog import enrich_catalogs
 from graphmill.operators.mapping import GRAPH_COLUMNS, workbooks_to_graph
 from graphmill.operators.records import workbooks_to_records
+from graphmill.session import cut_lineage
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -88,8 +89,9 @@ class GraphStore:
         The graphs are written before the versions log, so a stop in between leaves
         the batch unrecorded and a replay rewrites the same partition.
         """
-        win_cells = cells.join(winners, ["source", "file_modified"], "left_semi")
-        catalog = enrich_catalogs(win_cells, shape_catalog)
+        # Both are read many times below.
+        win_cells = cut_lineage(cells.join(winners, ["source", "file_modified"], "left_semi"))
+        catalog = cut_lineage(enrich_catalogs(win_cells, shape_catalog))
         graph = workbooks_to_graph(workbooks_to_records(win_cells), catalog)
         overwrite_batch(graph.select(*GRAPH_COLUMNS), self.graph_path, batch_id)
         # An empty batch still records itself, so a restart knows it was applied.
@@ -115,9 +117,8 @@ def apply_batch(store: GraphStore, batch_cells: DataFrame, batch_id: int, shape_
     if store.is_applied(batch_id):
         return False
     candidates = batch_cells.groupBy("source").agg(F.max("file_modified").alias("file_modified"))
-    winners = store.newer_than_current(candidates).cache()
+    winners = cut_lineage(store.newer_than_current(candidates))
     store.publish(batch_cells, winners, batch_id, shape_catalog)
-    winners.unpersist()
     return True
 
 
@@ -138,6 +139,5 @@ def absorb_stream_batch(store: GraphStore, batch_cells: DataFrame, batch_id: int
         .agg(F.max("file_modified").alias("file_modified"))
     )
     in_batch = batch_cells.select("source", "file_modified").distinct()
-    winners = newest.join(in_batch, ["source", "file_modified"], "left_semi").cache()
+    winners = cut_lineage(newest.join(in_batch, ["source", "file_modified"], "left_semi"))
     store.publish(all_cells, winners, batch_id, shape_catalog)
-    winners.unpersist()

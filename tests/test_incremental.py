@@ -53,6 +53,11 @@ def test_upsert_batches_in_any_order_and_twice(spark, inputs):
     assert rows(store.current_graph(), GRAPH_COLUMNS) == expected
 
 
+def test_shape_catalog_is_read_by_few_tasks(inputs):
+    """Each batch reads the shape catalog many times, so a read must not cost a task for every shuffle partition."""
+    assert inputs[1].rdd.getNumPartitions() <= 2
+
+
 def _staged(df, part, folder):
     df.withColumn("_part", part).repartition("_part").write.partitionBy("_part").parquet(folder)
     return folder
