@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from graphmill.operators.graph import latest_releases
 from graphmill.operators.records import read_records_json, write_records
 from graphmill.plans.inputs import graph_triples, records
-from graphmill.sources.graph_files import read_turtle_folder, write_turtle
+from graphmill.sources.graph_files import read_turtle_folder, turtle_lines, write_turtle
 from graphmill.sources.record_docs import read_record_documents, write_record_documents
 from graphmill.sources.workbooks import read_workbooks
 
@@ -64,6 +64,19 @@ def test_turtle_keeps_sources_and_blank_nodes_apart(spark):
     assert all(r["s"] == r["o"] for r in back) and len({r["s"] for r in back}) == len(rows)
 
 
+def test_turtle_lines_move_each_statement_once(spark, capsys):
+    string = "http://www.w3.org/2001/XMLSchema#string"
+    # Made-up statements. Two differ only in a datatype that Turtle leaves out, so they are one there, in the last place too.
+    rows = [("a", "http://ex.org/s", f"http://ex.org/{p}", o, "literal", d, None)
+            for p, o, d in [("p", "1", None), ("p", "1", string), ("p", "2", None), ("q", "3", string), ("q", "3", None)]]
+    lines = turtle_lines(spark.createDataFrame(rows, ",".join(f"{c} string" for c in COLS)))
+    lines.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [r["value"] for r in lines.orderBy("source", "s", "place").collect()] == [
+        '<http://ex.org/s> <http://ex.org/p> "1" ,', '        "2" ;', '    <http://ex.org/q> "3" .'
+    ]
+
+
 def test_record_documents_keep_exact_text(spark):
     values = ["12\n", "-0", "0", "-5", "007", "true", "true\n", "1.50", " x ", 'a "b" \\']
     rows = [(s, "Object", 1, {"f": values}) for s in ("a%b", "x'y", "p:q", "s#1", "[z]", "12")]
