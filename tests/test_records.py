@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphmill.operators.catalog import enrich_catalogs, merge_catalogs
-from graphmill.operators.records import workbooks_to_records
+from graphmill.operators.records import newest_columns, workbooks_to_records
 from graphmill.operators.vocabulary import extract_custom_vocabulary, extract_prefixes
 from graphmill.terms import MISSING_NS
 from tests.workbook_fixtures import CELL_SCHEMA, demo_cells
@@ -91,3 +91,15 @@ def test_enrich_and_merge(cells, shapes):
     assert merged[("Object", "trefwoord")]["property"] == "http://ex2.org/keyword"
     assert merged[("object", "datering")]["first_source"] == "beta"
     assert cat.filter(F.col("col").isNull()).count() == 1
+
+
+def test_cells_are_reduced_to_columns_before_they_are_joined(spark, capsys):
+    """Shuffled without their values, the cells of very many workbooks would meet in one task."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        newest_columns(spark.createDataFrame(demo_cells(), CELL_SCHEMA)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Join") < plan.index("HashAggregate")
