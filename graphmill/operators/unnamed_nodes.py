@@ -21,32 +21,38 @@ from graphmill.session import cut_lineage
 from graphmill.terms import TRIPLE_COLUMNS
 
 BLANK = "_:"
+Node = str | int
 _SALTS = 64
 
 
+def _digest(c: Column) -> Column:
+    """16 bytes: half of what the digest takes as text, in every table and shuffle that holds it."""
+    return F.unhex(F.md5(c))
+
+
 def digest_of_all(*columns: str) -> Column:
     """An aggregate that is equal for groups with the same rows, in any order. Its sums combine before a shuffle."""
-    told_apart = [F.coalesce(c, F.lit("\0")) for c in columns]  # a hash skips nulls
+    told_apart = [F.coalesce(F.col(c).cast("binary"), F.lit(b"\0")) for c in columns]  # a hash skips nulls
     halves = []
     for seed in (1, 2):
         value = F.xxhash64(F.lit(seed), *told_apart)
         halves += [F.sum(value.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(value, 32))]
-    return F.md5(F.concat_ws(",", *halves))
+    return _digest(F.concat_ws(",", *halves))
 
 
-def describe_ties(colours: dict[str, str], links: list[tuple[str, str, str]]) -> str:
+def describe_ties(colours: dict[Node, str | bytes], links: list[tuple[Node, str, Node]]) -> str:
     """A text that is the same for two sets of linked nodes if renaming the nodes of one gives the other.
 
     `colours` tells nodes apart as far as it is known, `links` are (from, property, to). A node of a tie is picked out and
     the rest told apart by it, until no tie is left; every node of the tie gets its turn, unless swapping it with an
     earlier one changes nothing.
     """
-    around: dict[str, list[tuple[str, str, str]]] = {n: [] for n in colours}
+    around: dict[Node, list[tuple[str, str, Node]]] = {n: [] for n in colours}
     for a, p, b in links:
         around[a].append(("to", p, b))
         around[b].append(("from", p, a))
 
-    def refined(ranks: dict[str, int]) -> dict[str, int]:
+    def refined(ranks: dict[Node, int]) -> dict[Node, int]:
         while True:
             seen = {n: (r, tuple(sorted((role, p, ranks[o]) for role, p, o in around[n]))) for n, r in ranks.items()}
             order = {key: i for i, key in enumerate(sorted(set(seen.values())))}
@@ -54,25 +60,25 @@ def describe_ties(colours: dict[str, str], links: list[tuple[str, str, str]]) ->
                 return ranks
             ranks = {n: order[key] for n, key in seen.items()}
 
-    def tie(ranks: dict[str, int]) -> list[str]:
-        members: dict[int, list[str]] = {}
+    def tie(ranks: dict[Node, int]) -> list[Node]:
+        members: dict[int, list[Node]] = {}
         for n, r in ranks.items():
             members.setdefault(r, []).append(n)
         return next((members[r] for r in sorted(members) if len(members[r]) > 1), [])
 
-    def picked(ranks: dict[str, int], node: str) -> dict[str, int]:
+    def picked(ranks: dict[Node, int], node: Node) -> dict[Node, int]:
         return refined({n: 2 * r + (n != node) for n, r in ranks.items()})
 
-    def described(ranks: dict[str, int]) -> str:
+    def described(ranks: dict[Node, int]) -> str:
         place = {n: i for i, n in enumerate(sorted(ranks, key=ranks.__getitem__))}
         return repr(([colours[n] for n in place], sorted((place[a], p, place[b]) for a, p, b in links)))
 
-    def any_description(ranks: dict[str, int]) -> str:
+    def any_description(ranks: dict[Node, int]) -> str:
         while tied := tie(ranks):
             ranks = picked(ranks, tied[0])
         return described(ranks)
 
-    def smallest(ranks: dict[str, int]) -> str:
+    def smallest(ranks: dict[Node, int]) -> str:
         tied, tried, found = tie(ranks), set(), []
         for node in tied:
             with_it = picked(ranks, node)
@@ -97,7 +103,7 @@ def _coloured(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         near = colours.select(F.col("node").alias("other"), F.col("colour").alias("near"))
         seen = salted_join(around, near, ["other"], "inner", "other", hubs).groupBy("node").agg(digest_of_all("role", "p", "near").alias("seen"))
-        colours = cut_lineage(colours.join(seen, "node").select("node", F.md5(F.concat("colour", "seen")).alias("colour")))
+        colours = cut_lineage(colours.join(seen, "node").select("node", _digest(F.concat("colour", "seen")).alias("colour")))
         before, known = known, colours.select("colour").distinct().count()
         if known == before:
             return colours
@@ -117,25 +123,49 @@ def _ties(nodes: DataFrame, links: DataFrame) -> DataFrame:
     def describe(rows: pd.DataFrame) -> pd.DataFrame:
         colours = dict(zip(rows["a"], rows["a_colour"])) | dict(zip(rows["b"], rows["b_colour"]))
         text = describe_ties(colours, list(zip(rows["a"], rows["p"], rows["b"])))
-        return pd.DataFrame({"component": rows["component"][:1], "colour": [hashlib.md5(text.encode()).hexdigest()]})
+        return pd.DataFrame({"component": rows["component"][:1], "colour": [hashlib.md5(text.encode()).digest()]})
 
-    return among.join(parts, "a").groupBy("part").applyInPandas(describe, "component string, colour string")
+    return among.join(parts, "a").groupBy("part").applyInPandas(describe, "component long, colour binary")
 
 
 def _surplus(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """The components left when equal ones of both graphs are paired; which of several equal ones is open."""
+    """The rows of `groups` left when equal ones of both graphs are paired; which of several equal ones is open."""
     alike = [*keys, "signature"]
-    sides = groups.groupBy(*alike).agg(F.sum(F.when(F.col("change") == "added", 1).otherwise(-1)).alias("more")).filter("more != 0")
-    sides = sides.withColumn("change", F.when(F.col("more") > 0, "added").otherwise("removed"))
-    # Components are numbered in parts, so that very many equal ones don't meet in one task.
-    dealt = cut_lineage(groups.withColumn("salt", F.pmod(F.xxhash64("component"), F.lit(_SALTS))))
     side = [*alike, "change"]
+    added = F.count(F.when(F.col("change") == "added", 1))
+    counts = groups.groupBy(*alike).agg(added.alias("added"), (F.count(F.lit(1)) - added).alias("removed")).filter("added != removed")
+    more = counts.select(
+        *alike, F.when(F.col("added") > F.col("removed"), "added").otherwise("removed").alias("change"),
+        F.abs(F.col("added") - F.col("removed")).alias("more"), (F.least("added", "removed") == 0).alias("all"),
+    )
+    unpaired = cut_lineage(salted_join(groups, more, side, "inner", "signature", hot_keys(groups, "signature")))
+    # Groups are numbered in parts, so that very many equal ones don't meet in one task.
+    dealt = unpaired.filter(~F.col("all")).withColumn("salt", F.pmod(F.xxhash64(F.lower(F.hex("node"))), F.lit(_SALTS)))
     sizes = dealt.groupBy(*side, "salt").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy(*side).orderBy("salt")) - F.col("n")
-    offsets = sizes.withColumn("before", before).join(sides, side)
-    number = F.row_number().over(Window.partitionBy(*side, "salt").orderBy("component"))
-    numbered = dealt.withColumn("number", number).join(offsets.select(*side, "salt", "before", "more"), [*side, "salt"])
-    return numbered.filter(F.col("before") + F.col("number") <= F.abs("more")).select("component")
+    number = F.row_number().over(Window.partitionBy(*side, "salt").orderBy("node"))
+    numbered = dealt.withColumn("number", number).join(sizes.withColumn("before", before), [*side, "salt"])
+    some = numbered.filter(F.col("before") + F.col("number") <= F.col("more"))
+    return unpaired.filter("all").select("node", "component").union(some.select("node", "component"))
+
+
+def _linked_groups(nodes: DataFrame, links: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The groups of linked nodes (keys..., change, node, component, signature), and the component of each node.
+
+    `node` is the smallest of a group. Nodes are numbered first: they are joined again and again, and numbers take a fraction of their names' space.
+    """
+    numbered = cut_lineage(nodes.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("a", "b"):
+        number = numbered.select(F.col("node").alias(end), F.col("number").alias(f"{end}_number"))
+        links = salted_join(links, number, [end], "inner", end, hot_keys(links, end)).drop(end)
+    links = cut_lineage(links.select(F.col("a_number").alias("a"), "p", F.col("b_number").alias("b")))
+    coloured = _coloured(numbered.select(F.col("number").alias("node"), "colour"), links)
+    found = cut_lineage(connected_components(links).join(coloured, "node"))
+    ties = _ties(found, links).groupBy("component").agg(digest_of_all("colour").alias("ties"))
+    named = cut_lineage(numbered.drop("colour").join(found.withColumnRenamed("node", "number"), "number"))
+    groups = named.groupBy(*keys, "change", "component").agg(F.min("node").alias("node"), digest_of_all("colour").alias("nodes"))
+    signature = F.concat("nodes", F.coalesce("ties", F.lit(b""))).alias("signature")
+    return groups.join(ties, "component", "left").select(*keys, "change", "node", "component", signature), named.select("node", "component")
 
 
 def diff_unnamed_graphs(a: DataFrame, b: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -149,37 +179,33 @@ def diff_unnamed_graphs(a: DataFrame, b: DataFrame, keys: list[str] | None = Non
     keys = keys or []
     sides = [df.select(*keys, F.lit(change).alias("change"), *TRIPLE_COLUMNS) for df, change in ((a, "removed"), (b, "added"))]
     names = {"s": F.when(F.col("s").startswith(BLANK), F.col("s")), "o": F.when(F.col("o_kind") == "bnode", F.col("o"))}
-    triples = sides[0].union(sides[1]).distinct().withColumns({f"{end}_name": name for end, name in names.items()})
+    triples = sides[0].union(sides[1]).withColumns({f"{end}_name": name for end, name in names.items()})
     named = triples.filter("s_name is null and o_name is null")
     plain = diff_graphs(named.filter("change = 'removed'"), named.filter("change = 'added'"), keys)
     plain = plain.withColumns({f"{end}_name": F.lit(None).cast("string") for end in names})
 
     def node(end: str) -> Column:
-        return F.when(F.col(f"{end}_name").isNotNull(), F.md5(F.to_json(F.struct(*keys, "change", F.col(f"{end}_name").alias("name")))))
-
-    blank = triples.filter("s_name is not null or o_name is not null")
-    blank = cut_lineage(blank.withColumns({f"{end}_node": node(end) for end in names}).withColumns(
-        {end: F.when(F.col(f"{end}_name").isNotNull(), BLANK).otherwise(F.col(end)) for end in names}
-    ))
+        return F.when(F.col(f"{end}_name").isNotNull(), _digest(F.to_json(F.struct(*keys, "change", F.col(f"{end}_name").alias("name")))))
+
+    # A subject's triples lie together, so they take little space here and in the shuffles that follow.
+    subject = [*keys, "change", "s"]
+    blank = triples.filter("s_name is not null or o_name is not null").repartition(*subject).distinct().sortWithinPartitions(*subject, "p")
+    blank = cut_lineage(blank.withColumns({end: F.when(F.col(f"{end}_name").isNotNull(), BLANK).otherwise(F.col(end)) for end in names}))
+    shown = blank.columns
+    blank = blank.withColumns({f"{end}_node": node(end) for end in names})
     itself = F.coalesce(F.col("s_node") == F.col("o_node"), F.lit(False)).cast("string").alias("itself")
+    linked = F.coalesce(F.col("s_node") != F.col("o_node"), F.lit(False)).alias("linked")
     ends = F.explode(F.array(*[F.struct(F.lit(end).alias("role"), F.col(f"{end}_node").alias("node")) for end in names]))
-    stated = blank.select(*keys, "change", *TRIPLE_COLUMNS, itself, ends.alias("end")).filter("end.node is not null")
+    stated = blank.select(*keys, "change", *TRIPLE_COLUMNS, itself, linked, ends.alias("end")).filter("end.node is not null")
     said = digest_of_all("end.role", *TRIPLE_COLUMNS, "itself").alias("colour")
-    nodes = cut_lineage(stated.groupBy(*keys, "change", F.col("end.node").alias("node")).agg(said))
+    nodes = cut_lineage(stated.groupBy(*keys, "change", F.col("end.node").alias("node")).agg(said, F.max("linked").alias("linked")))
 
     links = cut_lineage(blank.filter("s_node != o_node").select(F.col("s_node").alias("a"), "p", F.col("o_node").alias("b")))
-    linked = connected_components(links).join(_coloured(nodes, links), "node")
-    linked = linked.select("node", "component", F.col("colour").alias("refined"))
-    nodes = cut_lineage(nodes.join(linked, "node", "left").select(
-        *keys, "change", "node", F.coalesce("component", "node").alias("component"), F.coalesce("refined", "colour").alias("colour")
-    ))
-    of_component = nodes.groupBy(*keys, "change", "component").agg(digest_of_all("colour").alias("nodes"))
-    ties = _ties(nodes.select("node", "component", "colour"), links).groupBy("component").agg(digest_of_all("colour").alias("ties"))
-    signature = F.concat("nodes", F.coalesce("ties", F.lit(""))).alias("signature")
-    groups = of_component.join(ties, "component", "left").select(*keys, "change", "component", signature)
-
-    surplus = _surplus(groups, keys)
-    left = nodes.join(surplus, "component", "left_semi").select("node")
-    held = blank.withColumn("node", F.coalesce("s_node", "o_node"))
+    groups, component_of = _linked_groups(nodes.filter("linked").drop("linked"), links, keys)
+    # A node without links is a group of its own, which its colour describes.
+    alone = nodes.filter("not linked").select(*keys, "change", "node", F.lit(None).cast("long").alias("component"), F.col("colour").alias("signature"))
+    surplus = _surplus(cut_lineage(alone.unionByName(groups)), keys)
+    left = surplus.filter("component is null").select("node").union(component_of.join(surplus.select("component"), "component", "left_semi").select("node"))
+    held = blank.select(*shown, F.coalesce("s_node", "o_node").alias("node"))
     changed = salted_join(held, left, ["node"], "left_semi", "node", hot_keys(held, "node"))
     return plain.unionByName(changed.select(plain.columns))

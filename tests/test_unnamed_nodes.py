@@ -97,3 +97,21 @@ def test_only_changed_groups_are_listed(spark):
 
 def test_missing_graphs_are_empty(spark):
     assert len(_changes(spark, GRAPH, [])) == len(GRAPH) and _changes(spark, [], []) == []
+
+
+def test_steps_take_less_space_than_the_graphs(spark, tmp_path):
+    # Made-up graphs: nodes with 20 statements each, of which every fourth links to the next one.
+    statements = spark.range(60_000).selectExpr("id div 20 as n", "id % 20 as k").selectExpr(
+        "'a' as source", "concat('_:', sha2(string(n), 256)) as s", "concat('http://example.com/p', k) as p",
+        "if(k = 0 and n % 4 = 0, concat('_:', sha2(string(n + 1), 256)), sha2(string(n * 20 + k), 256)) as o",
+        "if(k = 0 and n % 4 = 0, 'bnode', 'literal') as o_kind", "string(null) as datatype", "string(null) as lang",
+    )
+    statements.write.parquet(str(tmp_path / "graph"))
+    graph = spark.read.parquet(str(tmp_path / "graph"))
+    spark.conf.set("spark.graphmill.outputDir", str(tmp_path / "out"))
+    try:
+        assert diff_unnamed_graphs(graph, graph.filter("s != o"), ["source"]).isEmpty()
+    finally:
+        spark.conf.unset("spark.graphmill.outputDir")
+    used, given = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("out", "graph"))
+    assert used < 2.5 * given, (used, given)  # both graphs are stored once, and little else
