@@ -13,7 +13,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphmill.operators.graph import diff_graphs
 from graphmill.operators.skew import hot_keys, salted_join
 from graphmill.operators.subjects import published_views
 from graphmill.session import cut_lineage, written
@@ -23,6 +22,14 @@ _GRAPH = "source string, " + ", ".join(f"{c} string" for c in TRIPLE_COLUMNS)
 _ROWS = "view string, s string, fields map<string,array<string>>, change string"
 
 
+def _replaced(stored: DataFrame, arrived: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each triple once, with whether any source states it `before` and `now` that `arrived` replaces the graphs of `sources`."""
+    kept = stored.join(sources.withColumn("replaced", F.lit(True)), "source", "left")
+    old = kept.select(*TRIPLE_COLUMNS, F.lit(True).alias("before"), F.col("replaced").isNull().alias("now"))
+    new = arrived.select(*TRIPLE_COLUMNS, F.lit(False).alias("before"), F.lit(True).alias("now"))
+    return old.union(new).groupBy(*TRIPLE_COLUMNS).agg(F.max("before").alias("before"), F.max("now").alias("now"))
+
+
 class ViewStore:
     """The views of `catalog` under the folder `root`."""
 
@@ -81,18 +88,15 @@ class ViewStore:
         folder = f"batch-{batch}-{uuid.uuid4().hex[:12]}"
         arrived = written(releases.select("source", *TRIPLE_COLUMNS).distinct(), f"{self.root}/{folder}/graph")
         sources, stored = arrived.select("source").distinct(), self.graphs()
-        others = stored.join(sources, "source", "left_anti")
-        dataset = cut_lineage(others.union(arrived).select(*TRIPLE_COLUMNS).distinct())
-        # A triple that another source states too is neither new nor gone.
-        moved = diff_graphs(stored.join(sources, "source", "left_semi"), arrived).withColumn("triple", F.struct(*TRIPLE_COLUMNS))
-        kept = others.select(F.struct(*TRIPLE_COLUMNS).alias("triple")).distinct()
-        changed = cut_lineage(moved.join(kept, "triple", "left_anti").select(*TRIPLE_COLUMNS))
+        triples = cut_lineage(_replaced(stored, arrived, sources))
+        dataset = triples.filter("now").select(*TRIPLE_COLUMNS)
+        changed = triples.filter("before != now").select(*TRIPLE_COLUMNS)
 
         affected = cut_lineage(self._affected(changed, dataset))
         own = cut_lineage(dataset.join(affected, "s", "left_semi"))
-        targets = own.filter("o_kind = 'iri'").select(F.col("o").alias("s")).distinct()
-        types = dataset.filter(F.col("p") == RDF_TYPE).join(targets, "s", "left_semi")
-        built = published_views(own.union(types).distinct(), self.catalog).join(affected, "s", "left_semi")
+        targets = own.filter("o_kind = 'iri'").select(F.col("o").alias("s")).distinct().join(affected, "s", "left_anti")
+        types = cut_lineage(dataset.filter(F.col("p") == RDF_TYPE).join(targets, "s", "left_semi"))
+        built = published_views(own.union(types), self.catalog).join(affected, "s", "left_semi")
         new = built.select("view", "s", F.col("fields").alias("new"), F.lit(True).alias("built"))
         old = self.views().join(affected, "s", "left_semi").select("view", "s", "fields", F.lit(True).alias("known"))
         both = new.join(old, ["view", "s"], "full_outer")

@@ -11,7 +11,7 @@ from graphmill.operators.subjects import published_views
 from graphmill.plans import incremental_jobs
 from graphmill.plans.inputs import cells, graph_triples, shape_catalog
 from graphmill.streaming.graph_store import GraphStore
-from graphmill.streaming.view_store import ViewStore
+from graphmill.streaming.view_store import ViewStore, _replaced
 from graphmill.terms import TRIPLE_COLUMNS
 
 
@@ -50,6 +50,21 @@ def test_views_follow_releases(spark, small_dir, tmp_path):
     assert set(expected.values()) == {"same"}  # the last batch repeats what was there
 
 
+def test_replaced_graphs_are_compared_in_one_shuffle(spark, capsys):
+    schema = "source string, " + ", ".join(f"{c} string" for c in TRIPLE_COLUMNS)
+
+    def graph(**sources):
+        return spark.createDataFrame([(s, "x", "p", o, "literal", None, None) for s, objects in sources.items() for o in objects], schema)
+
+    # Contributor a replaces the values 1 to 3 by 3 and 4; b still states 2.
+    found = _replaced(graph(a="123", b="25"), graph(a="34"), spark.createDataFrame([("a",)], "source string").hint("broadcast"))
+    assert {r["o"]: (r["before"], r["now"]) for r in found.collect()} == {
+        "1": (True, False), "2": (True, True), "3": (True, True), "4": (False, True), "5": (True, True)
+    }
+    found.explain("simple")
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_a_later_workbook_of_the_same_half_year_is_applied(spark, small_dir, tmp_path):
     catalog, everything = shape_catalog(spark, small_dir), cells(spark, small_dir)
     sources = sorted(r["source"] for r in everything.select("source").distinct().collect())[:2]
